@@ -1,9 +1,9 @@
 """Race distribution reports, finish-code distribution and cross-tabs.
 
 Every report is a grouped count over current races of a year range; some
-add the share of all races in range. The total is summed from the grouped
-counts (a one-row frame) and attached with a broadcast cross join, so the
-races are scanned once and no unpartitioned window is needed.
+add the share of all races in range. The total is a scalar subquery summing
+the grouped counts, so no unpartitioned window gathers the groups into one
+task and the share is computed where each group lives.
 
 :func:`race_report` computes all seven reports from one scan with grouping
 sets; ``grouping_id()`` tells a grouped NULL from a column not grouped.
@@ -21,10 +21,8 @@ from paddock.operators.extracts import in_years
 
 def with_share(counts: DataFrame, count_col: str = "race_count", out: str = "percentage") -> DataFrame:
     """Attach ``100 * count / sum of all counts``, exact and rounded to 2 places."""
-    total = counts.agg(F.sum(count_col).alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).withColumn(
-        out, C.percent(F.col(count_col), F.col("_total"))
-    ).drop("_total")
+    total = counts.agg(F.sum(count_col)).scalar()
+    return counts.withColumn(out, C.percent(F.col(count_col), total))
 
 
 def _asc(*cols: str) -> list[Column]:
@@ -155,17 +153,11 @@ def race_report(races: DataFrame, start_year: str = "2020", end_year: str = "202
     long = g.select(report.alias("report"), key_1.alias("key_1"), key_2.alias("key_2"), "race_count")
     # Every report partitions the same races, so each one's counts sum to
     # the races in range; the year report supplies that total.
-    total = long.where(F.col("report") == "races_by_year").agg(F.sum("race_count").alias("_total"))
+    total = long.where(F.col("report") == "races_by_year").agg(F.sum("race_count")).scalar()
     with_pct = {name for name, _, pct in REPORTS if pct}
-    return (
-        long.crossJoin(F.broadcast(total))
-        .withColumn(
-            "percentage",
-            F.when(F.col("report").isin(*with_pct), C.percent(F.col("race_count"), F.col("_total"))),
-        )
-        .drop("_total")
-        .orderBy(*_asc("report", "key_1", "key_2"))
-    )
+    return long.withColumn(
+        "percentage", F.when(F.col("report").isin(*with_pct), C.percent(F.col("race_count"), total))
+    ).orderBy(*_asc("report", "key_1", "key_2"))
 
 
 def mean_pivot(

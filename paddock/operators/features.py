@@ -2,8 +2,9 @@
 
 Each transform appends columns to a DataFrame and returns a new frame; the
 input is never changed. Whole-table statistics (min, max, mean, standard
-deviation) are computed as a one-row aggregate and attached with a broadcast
-cross join, which is one row whatever the data size.
+deviation) are scalar subqueries: one aggregate over the input, planned with
+the query (Spark merges the subqueries of one frame into a single scan) and
+never gathered on the Python side.
 """
 
 from __future__ import annotations
@@ -77,10 +78,9 @@ def normalize_min_max(df: DataFrame, column: str, out: str | None = None) -> Dat
     Missing values stay missing; a constant column gives NULL everywhere.
     """
     out = out or f"{column}_norm"
-    stats = df.agg(F.min(_clean(column)).alias("_lo"), F.max(_clean(column)).alias("_hi"))
     x = _clean(column)
-    scaled = F.when(F.col("_hi") != F.col("_lo"), (x - F.col("_lo")) / (F.col("_hi") - F.col("_lo")))
-    return df.crossJoin(F.broadcast(stats)).withColumn(out, scaled).drop("_lo", "_hi")
+    lo, hi = df.agg(F.min(x)).scalar(), df.agg(F.max(x)).scalar()
+    return df.withColumn(out, F.when(hi != lo, (x - lo) / (hi - lo)))
 
 
 def normalize_standard(df: DataFrame, column: str, out: str | None = None) -> DataFrame:
@@ -89,10 +89,9 @@ def normalize_standard(df: DataFrame, column: str, out: str | None = None) -> Da
     NULL when x is missing or the deviation is 0 or undefined (one value).
     """
     out = out or f"{column}_norm"
-    stats = df.agg(F.avg(_clean(column)).alias("_m"), F.stddev_samp(_clean(column)).alias("_s"))
     x = _clean(column)
-    scaled = F.when(F.col("_s") != 0, (x - F.col("_m")) / F.col("_s"))
-    return df.crossJoin(F.broadcast(stats)).withColumn(out, scaled).drop("_m", "_s")
+    mean, sd = df.agg(F.avg(x)).scalar(), df.agg(F.stddev_samp(x)).scalar()
+    return df.withColumn(out, F.when(sd != 0, (x - mean) / sd))
 
 
 def _format_edge(v: float) -> str:
@@ -166,21 +165,17 @@ def bin_equal_width(
     if labels is None:
         raise ValueError("interval labels need literal edges; use bin_by_edges")
     x = _clean(column)
-    stats = df.agg(F.min(x).alias("_mn"), F.max(x).alias("_mx"))
-    mn, mx = F.col("_mn"), F.col("_mx")
+    mn, mx = df.agg(F.min(x)).scalar(), df.agg(F.max(x)).scalar()
     same = mn == mx
     lo = F.when(same, mn - F.when(mn == 0, F.lit(0.001)).otherwise(F.abs(mn) * 0.001)).otherwise(mn)
     hi = F.when(same, mx + F.when(mx == 0, F.lit(0.001)).otherwise(F.abs(mx) * 0.001)).otherwise(mx)
-    step = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    edges: list[Column] = [F.col("_lo") + F.lit(float(i)) * step for i in range(bins)] + [F.col("_hi")]
+    step = (hi - lo) / F.lit(float(bins))
+    edges: list[Column] = [lo + F.lit(float(i)) * step for i in range(bins)] + [hi]
     # A spread range lowers its first edge so the minimum lands in bin 0; a
     # constant one was already widened on both sides.
-    edges[0] = F.when(F.col("_same"), F.col("_lo")).otherwise(
-        F.col("_lo") - (F.col("_hi") - F.col("_lo")) * F.lit(0.001)
-    )
+    edges[0] = F.when(same, lo).otherwise(lo - (hi - lo) * F.lit(0.001))
     out = out or f"{column}_bin"
-    staged = df.crossJoin(F.broadcast(stats.select(lo.alias("_lo"), hi.alias("_hi"), same.alias("_same"))))
-    return staged.withColumn(out, _bin_expr(x, edges, labels)).drop("_lo", "_hi", "_same")
+    return df.withColumn(out, _bin_expr(x, edges, labels))
 
 
 class FeatureExtractor(ABC):
