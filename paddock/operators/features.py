@@ -148,6 +148,9 @@ def bin_by_edges(
     return df.withColumn(out, _bin_expr(_clean(column), list(edges), labels))
 
 
+_EDGES = "__bin_edges"
+
+
 def bin_equal_width(
     df: DataFrame, column: str, bins: int, labels: Sequence | None | bool = False, out: str | None = None
 ) -> DataFrame:
@@ -156,7 +159,7 @@ def bin_equal_width(
     Edges run evenly from the minimum to the maximum and the first is lowered
     by 0.1% of the range so the minimum falls in bin 0; when min = max both
     ends first move out by 0.1% of the value (0.001 at zero). The edges are
-    computed from a one-row aggregate inside the plan, never on the driver.
+    computed once, by one scalar subquery inside the plan, never on the driver.
     """
     if bins < 1:
         raise ValueError("bins must be at least 1")
@@ -165,17 +168,37 @@ def bin_equal_width(
     if labels is None:
         raise ValueError("interval labels need literal edges; use bin_by_edges")
     x = _clean(column)
-    mn, mx = df.agg(F.min(x)).scalar(), df.agg(F.max(x)).scalar()
+    stats = df.agg(F.min(x).alias("mn"), F.max(x).alias("mx"))
+    mn, mx = F.col("mn"), F.col("mx")
     same = mn == mx
-    lo = F.when(same, mn - F.when(mn == 0, F.lit(0.001)).otherwise(F.abs(mn) * 0.001)).otherwise(mn)
-    hi = F.when(same, mx + F.when(mx == 0, F.lit(0.001)).otherwise(F.abs(mx) * 0.001)).otherwise(mx)
+
+    def pad(v: Column) -> Column:
+        return F.when(v == 0, F.lit(0.001)).otherwise(F.abs(v) * 0.001)
+
+    ends = stats.select(
+        F.when(same, mn - pad(mn)).otherwise(mn).alias("lo"),
+        F.when(same, mx + pad(mx)).otherwise(mx).alias("hi"),
+        same.alias("same"),
+    )
+    lo, hi = F.col("lo"), F.col("hi")
     step = (hi - lo) / F.lit(float(bins))
-    edges: list[Column] = [lo + F.lit(float(i)) * step for i in range(bins)] + [hi]
     # A spread range lowers its first edge so the minimum lands in bin 0; a
     # constant one was already widened on both sides.
-    edges[0] = F.when(same, lo).otherwise(lo - (hi - lo) * F.lit(0.001))
+    first = F.when(F.col("same"), lo).otherwise(lo - (hi - lo) * F.lit(0.001))
+    inner = [lo + F.lit(float(i)) * step for i in range(1, bins)]
+    # One scalar subquery yields all edges; the three references below are
+    # the same subquery, which Spark runs once and reuses.
+    # One scalar subquery yields all edges, attached as a column once so the
+    # bin expression below reads a plain column.
+    staged = df.withColumn(_EDGES, ends.select(F.array(first, *inner, hi)).scalar())
+    edges = F.col(_EDGES)
+    # Edges never decrease, so the right-closed bin holding x is the number
+    # of edges below x, less one.
+    index = F.size(F.filter(edges, lambda e: e < x)) - 1
+    inside = (x > edges.getItem(0)) & (x <= edges.getItem(bins))
+    value = index if labels is False else F.element_at(F.array(*[F.lit(v) for v in labels]), index + 1)
     out = out or f"{column}_bin"
-    return df.withColumn(out, _bin_expr(x, edges, labels))
+    return staged.withColumn(out, F.when(inside, value)).drop(_EDGES)
 
 
 class FeatureExtractor(ABC):
