@@ -5,9 +5,11 @@ The merge is an upsert by key that keeps the row with the greatest
 merging a batch twice, merging batches in any order, or merging several
 days at once all give the same table; a restart simply merges again.
 
-Each merge writes a complete new version of the table (partitioned by race
-year where the table has one) and only a committed version is ever read,
-so a stop mid-write leaves the previous table in place.
+Tables with a race year are stored partitioned by it, and a merge rewrites
+only the year partitions its records touch (Spark's dynamic partition
+overwrite), so a day's records cost the years they fall in, not the whole
+history. The horse and stallion registers have no year; each merge writes
+them as a complete new version, and only a committed version is read.
 """
 
 from __future__ import annotations
@@ -34,17 +36,35 @@ def current_table_name(feed_dir: str, table: str) -> str:
 
 def read_current(store: TableStore, name: str, table: str) -> DataFrame | None:
     """The stored current table, columns in feed order, or None."""
+    if partition_column(table):
+        return store.read_live(name, FEED_SCHEMAS[table])
     return store.read(name, FEED_SCHEMAS[table])
 
 
 def upsert(store: TableStore, name: str, table: str, records: DataFrame) -> DataFrame:
-    """Merge ``records`` into the stored current table ``name``; return it read back."""
+    """Merge ``records`` into the stored current table ``name``; return it read back.
+
+    A table partitioned by race year is merged one year partition at a
+    time: only the years the records touch are read, merged and replaced.
+    The distinct years are fetched to pick those partitions; they are
+    calendar years, a few dozen at most. A register without a year column
+    (horses, stallions) is one row per animal and is rewritten whole as a
+    new version.
+    """
     previous = read_current(store, name, table)
     merged = records.select(*FEED_SCHEMAS[table].fieldNames())
-    if previous is not None:
-        merged = previous.unionByName(merged)
     part = partition_column(table)
-    store.write(current_table(merged, table), name, partition_by=[part] if part else None)
+    if part is None:
+        if previous is not None:
+            merged = previous.unionByName(merged)
+        store.write(current_table(merged, table), name)
+        return read_current(store, name, table)
+    years = sorted(r[0] for r in merged.select(part).distinct().collect())
+    if previous is not None:
+        if not years:
+            return previous
+        merged = previous.where(F.col(part).isin(years)).unionByName(merged)
+    store.replace_partitions(current_table(merged, table), name, [part])
     return read_current(store, name, table)
 
 
@@ -105,7 +125,8 @@ def merge_daily_batches(
     n_new = staged_log.count()
     if n_new == 0:
         log.info("no pending batches for %s", name)
-        return read_current(store, name, table) if store.exists(name) else _empty(store, table)
+        current = read_current(store, name, table)
+        return current if current is not None else _empty(store, table)
     log.info("merging %d pending batches into %s", n_new, name)
     result = upsert(store, name, table, pending.drop(_BATCH))
     store.write(staged_log if merged_log is None else merged_log.unionByName(staged_log), log_name)

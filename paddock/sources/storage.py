@@ -115,6 +115,40 @@ class TableStore:
         writer.parquet(version)
         return version
 
+    def live_location(self, name: str) -> str:
+        return f"{self.location(name)}/live"
+
+    def read_live(self, name: str, schema: StructType | None = None) -> DataFrame | None:
+        """The live partitioned table ``name``, or None before its first commit.
+
+        Dynamic partition overwrite moves partition folders in only when its
+        job commits (staging folders start with a dot), so a table with no
+        visible partition folder has never committed.
+        """
+        loc = self.live_location(name)
+        if not any(c[0] not in "._" for c in self._fs.children(loc)):
+            return None
+        if schema is None:
+            return self.spark.read.parquet(loc)
+        return self.spark.read.schema(schema).parquet(loc).select(*schema.fieldNames())
+
+    def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
+        """Replace, in the live table ``name``, exactly the partitions ``df`` has rows for.
+
+        Spark's dynamic partition overwrite writes the new partitions to a
+        staging folder and swaps each one in by rename when the job commits;
+        partitions ``df`` lacks are not touched, so the cost of a merge is
+        the size of the partitions it changes, not of the table. A stop
+        between two swaps leaves some partitions new and some old, which the
+        idempotent merges repair by running again.
+        """
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(self.live_location(name))
+        )
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
         """The newest complete version of ``name``, or None when nothing is stored.
 
