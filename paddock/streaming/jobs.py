@@ -10,10 +10,18 @@ the last committed micro-batch.
   micro-batch after a failure; the upsert is idempotent, so a replay changes
   nothing, and a record older than the stored version loses whichever
   arrives first. Nothing is dropped for lateness: there is no watermark.
-* **Aggregates over current rows** (finish codes, courses, sires, jockeys)
-  merge the batch into the current tables they depend on and then refresh
-  the aggregate from those tables, so a superseded version stops counting
-  and a race or horse row arriving after its starts still attaches them.
+* **Counts over current rows of one table** (finish codes, races per
+  course) are maintained by change: each micro-batch compares its newest
+  version of every key with the stored current row, retracts the group of
+  every superseded row and adds the group of its replacement, and adds the
+  summed changes to the stored counts. The work per batch is the batch and
+  the year partitions it touches, not the history.
+* **Statistics joining several tables** (sires, jockeys) merge the batch
+  into the current tables they depend on and then refresh the aggregate
+  from those tables, so a superseded version stops counting and a race or
+  horse row arriving after its starts still attaches them. A race or horse
+  correction can move every start it joins to another group, so these are
+  recomputed whole on each trigger.
 * **Format violations** are stateless per record: each micro-batch is
   exploded into bad fields, repeats are dropped by Spark's streaming
   deduplication (its state holds violations only), and the file sink
@@ -31,11 +39,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paddock.functions import codes
 from paddock.operators import distribution as D
 from paddock.operators import performance as P
 from paddock.operators import quality as Q
+from paddock.operators.current import current_table
+from paddock.operators.extracts import in_years
 from paddock.plans.merges import read_current, upsert
-from paddock.sources.schemas import FEED_SCHEMAS, START_KEY
+from paddock.sources.schemas import FEED_KEYS, FEED_SCHEMAS, START_KEY, partition_column
 from paddock.sources.storage import TableStore, digest
 
 
@@ -128,6 +139,76 @@ def run_current_aggregate(
     return _start(stream, on_batch, checkpoint, available_now)
 
 
+def _changes(latest: DataFrame, stored: DataFrame | None, table: str) -> tuple[DataFrame, DataFrame | None]:
+    """Rows entering and rows leaving the current table when ``latest`` is merged."""
+    if stored is None:
+        return latest, None
+    key = FEED_KEYS[table]
+    new = latest.select(*key, F.struct(*latest.columns).alias("_new"))
+    old = stored.select(*key, F.struct(*stored.columns).alias("_old"))
+    changed = new.join(old, key, "left").where(
+        F.col("_old").isNull() | (F.col("_old.received_at") < F.col("_new.received_at"))
+    )
+    return changed.select("_new.*"), changed.where(F.col("_old").isNotNull()).select("_old.*")
+
+
+def run_current_counts(
+    spark: SparkSession,
+    source_dir: str,
+    table: str,
+    store: TableStore,
+    base: str,
+    groups: Callable[[DataFrame], DataFrame],
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Maintain row counts per group over the current rows of ``table``.
+
+    ``groups(rows)`` gives the group columns of the rows that count, one row
+    per counted row. The counts (``base/counts``: group columns, ``n`` and
+    the ``epoch`` that wrote them) change by the rows each micro-batch adds
+    to and removes from the current table (``base/table``). The counts are
+    stored before the table is merged; a replayed epoch whose counts are
+    already stored only repeats the idempotent merge, so no change is
+    counted twice. Groups that fall to 0 stay stored with ``n = 0``.
+    """
+    table_name, counts_name = f"{base}/table", f"{base}/counts"
+    part = partition_column(table)
+
+    def on_batch(batch: DataFrame, epoch_id: int) -> None:
+        rows = batch.select(*FEED_SCHEMAS[table].fieldNames())
+        counts = store.read(counts_name)
+        # Empty counts carry no epoch, but then no change was ever counted,
+        # so applying the batch again is safe.
+        applied = None if counts is None else counts.agg(F.max("epoch")).first()[0]
+        if applied is None or applied < epoch_id:
+            stored = read_current(store, table_name, table)
+            if stored is not None and part:
+                # Calendar years of one batch: a handful of values.
+                years = [r[0] for r in rows.select(part).distinct().collect()]
+                stored = stored.where(F.col(part).isin(years))
+            plus, minus = _changes(current_table(rows, table), stored, table)
+            delta = groups(plus).withColumn("_d", F.lit(1))
+            if minus is not None:
+                delta = delta.unionByName(groups(minus).withColumn("_d", F.lit(-1)))
+            keys = [c for c in delta.columns if c != "_d"]
+            delta = delta.groupBy(*keys).agg(F.sum("_d").alias("_d"))
+            if counts is None:
+                merged = delta.select(*keys, F.col("_d").alias("n"))
+            else:
+                c, d = counts.alias("c"), delta.alias("d")
+                on = [F.col(f"c.{k}").eqNullSafe(F.col(f"d.{k}")) for k in keys]
+                merged = c.join(d, on, "full_outer").select(
+                    *[F.coalesce(F.col(f"c.{k}"), F.col(f"d.{k}")).alias(k) for k in keys],
+                    (F.coalesce(F.col("c.n"), F.lit(0)) + F.coalesce(F.col("d._d"), F.lit(0))).alias("n"),
+                )
+            store.write(merged.withColumn("epoch", F.lit(epoch_id).cast("bigint")), counts_name)
+        upsert(store, table_name, table, rows)
+
+    return _start(record_stream(spark, source_dir, table, max_files_per_trigger), on_batch, checkpoint, available_now)
+
+
 def run_format_violations(
     spark: SparkSession,
     source_dir: str,
@@ -185,23 +266,42 @@ def _run_aggregate(spark, feed_dir, job, tables, compute, store, empty_schema) -
     return out
 
 
-def stream_finish_distribution(spark: SparkSession, feed_dir: str, store: TableStore | None = None) -> DataFrame:
+def _run_counts(spark: SparkSession, feed_dir: str, job: str, table: str, groups, store: TableStore | None,
+                max_files_per_trigger: int | None):
+    store = store or TableStore(spark)
+    base = _base(store, feed_dir, job)
+    q = run_current_counts(spark, feed_dir, table, store, base, groups, f"{store.location(base)}/_checkpoint",
+                           max_files_per_trigger=max_files_per_trigger)
+    q.awaitTermination()
+    return store.read(f"{base}/counts")
+
+
+def stream_finish_distribution(spark: SparkSession, feed_dir: str, store: TableStore | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Finish-code distribution over current starts, all codes, as start records stream in."""
-    out = _run_aggregate(
-        spark, feed_dir, "finish_distribution", ["jvd_se"],
-        lambda cur: D.finish_distribution(cur["jvd_se"], limit=None), store, None,
+    counts = _run_counts(spark, feed_dir, "finish_distribution", "jvd_se",
+                         lambda rows: rows.select("kakutei_chakujun"), store, max_files_per_trigger)
+    if counts is None:
+        return D.finish_distribution(spark.createDataFrame([], FEED_SCHEMAS["jvd_se"]), limit=None)
+    live = counts.where(F.col("n") > 0).select("kakutei_chakujun", F.col("n").alias("count"))
+    return D.with_share(live, "count").select("kakutei_chakujun", "count", "percentage").orderBy(
+        F.col("kakutei_chakujun").asc_nulls_last()
     )
-    return out.orderBy(F.col("kakutei_chakujun").asc_nulls_last())
 
 
 def stream_races_by_course(spark: SparkSession, feed_dir: str, start_year: str = "2020", end_year: str = "2024",
-                           store: TableStore | None = None) -> DataFrame:
+                           store: TableStore | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Race counts per course over current races of a year range, as race records stream in."""
-    out = _run_aggregate(
-        spark, feed_dir, f"races_by_course_{start_year}_{end_year}", ["jvd_ra"],
-        lambda cur: D.races_by_course(cur["jvd_ra"], start_year, end_year), store, None,
-    )
-    return out.orderBy(F.col("keibajo_code").asc_nulls_last())
+    counts = _run_counts(spark, feed_dir, f"races_by_course_{start_year}_{end_year}", "jvd_ra",
+                         lambda rows: in_years(rows, start_year, end_year).select("keibajo_code"), store,
+                         max_files_per_trigger)
+    if counts is None:
+        return D.races_by_course(spark.createDataFrame([], FEED_SCHEMAS["jvd_ra"]), start_year, end_year)
+    return counts.where(F.col("n") > 0).select(
+        "keibajo_code",
+        codes.course_name(F.col("keibajo_code")).alias("course_name"),
+        F.col("n").alias("race_count"),
+    ).orderBy(F.col("keibajo_code").asc_nulls_last())
 
 
 def stream_sire_track_condition_stats(spark: SparkSession, feed_dir: str,

@@ -80,6 +80,19 @@ def test_finish_distribution_over_many_batches(spark, store, split_feed):
     assert ok, msg
 
 
+@pytest.mark.parametrize("job, sql", [(jobs.stream_finish_distribution, "stream_finish_distribution"),
+                                      (jobs.stream_races_by_course, "stream_races_by_course")])
+def test_counts_maintained_by_change_over_many_batches(spark, store, split_feed, job, sql):
+    feed_dir, parts_dir = split_feed
+    got = job(spark, parts_dir, store=store, max_files_per_trigger=1).toPandas()
+    ok, msg = frames_equal(got, _expected(feed_dir, sql))
+    assert ok, msg
+    # A finished stream run again finds no new files and leaves the counts as they are.
+    again = job(spark, parts_dir, store=store, max_files_per_trigger=1).toPandas()
+    ok, msg = frames_equal(again, got)
+    assert ok, msg
+
+
 def test_sire_stats_over_many_batches(spark, store, split_feed):
     feed_dir, parts_dir = split_feed
     q = jobs.run_current_aggregate(
