@@ -83,14 +83,17 @@ def approx_distinct_profile(tables: Mapping[str, DataFrame], lg_k: int = 14) ->
 
 
 def table_profile(tables: Mapping[str, DataFrame], races_table: str = "jvd_ra") -> DataFrame:
-    """Row count, column count and, for the race table, its year span."""
-    counts = table_row_counts(tables)
-    years = race_year_range(tables[races_table]).withColumn("table_name", F.lit(races_table))
-    return counts.join(F.broadcast(years), "table_name", "left").select(
+    """Row count, column count and, for the race table, its year span.
+
+    The year span is one aggregate over the race table, attached to that
+    table's row as scalar subqueries (Spark merges them into one scan), so
+    no join is needed.
+    """
+    span = race_year_range(tables[races_table])
+    is_races = F.col("table_name") == F.lit(races_table)
+    return table_row_counts(tables).select(
         "table_name",
         "row_count",
         F.col("column_count").cast("int").alias("column_count"),
-        "min_year",
-        "max_year",
-        "year_count",
+        *[F.when(is_races, span.select(c).scalar()).alias(c) for c in ("min_year", "max_year", "year_count")],
     )
