@@ -23,6 +23,7 @@ from paddock.sources.schemas import HORSE_ID, RACE_KEY
 
 JOCKEY_GROUP = ["kishu_code", "keibajo_code", "track_type", "distance_category"]
 SIRE_GROUP = ["sire_id", "sire_name", "track_type", "track_condition"]
+DRAW_GROUP = ["keibajo_code", "track_type", "going_code", "wakuban"]
 
 
 def _win_measures(n: Column, wins: Column, win_odds_tenths: Column, winners_with_odds: Column) -> dict[str, Column]:
@@ -176,6 +177,32 @@ def connection_win_roi(starts: DataFrame, key: str) -> DataFrame:
     return out.orderBy(F.col("total_races").desc(), F.col(key).asc_nulls_last())
 
 
+def course_going_draw_bias(races: DataFrame, starts: DataFrame) -> DataFrame:
+    """Win and top-3 rates by starting bracket per course, surface and going.
+
+    Counts valid finishes of starts joined to their race; the going is the
+    code of the surface raced on. A bracket (``wakuban``) that wins clearly
+    more often than the others of its course and going shows a draw bias.
+    The groups are few (courses x surfaces x goings x brackets), so the
+    aggregate is combined map-side and the shuffle carries partial counts.
+    """
+    r = races.select(*RACE_KEY, C.track_type().alias("track_type"), C.going().alias("going_code"))
+    joined = _valid_starts(starts).join(r, RACE_KEY, "inner")
+    g = joined.groupBy(*DRAW_GROUP).agg(
+        F.count(F.lit(1)).alias("starts"),
+        F.count_if(F.col("_finish") == 1).alias("wins"),
+        F.count_if(F.col("_finish") <= 3).alias("top3"),
+    )
+    return g.select(
+        *DRAW_GROUP,
+        "starts",
+        "wins",
+        "top3",
+        C.percent(F.col("wins"), F.col("starts")).alias("win_rate"),
+        C.percent(F.col("top3"), F.col("starts")).alias("top3_rate"),
+    ).orderBy(*[F.col(c).asc_nulls_last() for c in DRAW_GROUP])
+
+
 def owner_win_roi(starts: DataFrame) -> DataFrame:
     """Win rate and return on stake per owner (``banushi_code``)."""
     return connection_win_roi(starts, "banushi_code")

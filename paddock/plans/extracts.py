@@ -155,6 +155,12 @@ def sire_track_condition_stats(
     )
 
 
+def course_going_draw_bias(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Win and top-3 rates by starting bracket per course, surface and going."""
+    feed = Feed(spark, feed_dir)
+    return P.course_going_draw_bias(feed.races, feed.starts)
+
+
 def owner_win_roi(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Win rate and return on stake per owner over all valid finishes."""
     return P.owner_win_roi(Feed(spark, feed_dir).starts)

@@ -23,6 +23,7 @@ JOBS = {
     "sire_track_condition_stats": extracts.sire_track_condition_stats,
     "horse_histories": extracts.horse_histories,
     "horse_pedigree": extracts.horse_pedigree,
+    "course_going_draw_bias": extracts.course_going_draw_bias,
     "owner_win_roi": extracts.owner_win_roi,
     "trainer_win_roi": extracts.trainer_win_roi,
     "group_win_rate": extracts.group_win_rate,
