@@ -203,6 +203,33 @@ def course_going_draw_bias(races: DataFrame, starts: DataFrame) -> DataFrame:
     ).orderBy(*[F.col(c).asc_nulls_last() for c in DRAW_GROUP])
 
 
+def horse_surface_form(races: DataFrame, starts: DataFrame) -> DataFrame:
+    """Per horse and surface: valid starts, wins, top-3 finishes, win rate and mean finish.
+
+    The record a race card shows for a runner on the surface it is about to
+    run on. Valid finishes of starts joined to their race; the mean finish
+    is exact and rounded to two places. A horse's groups are at most its
+    surfaces, so the aggregate is combined map-side before the shuffle.
+    """
+    r = races.select(*RACE_KEY, C.track_type().alias("track_type"))
+    joined = _valid_starts(starts).join(r, RACE_KEY, "inner")
+    g = joined.groupBy(HORSE_ID, "track_type").agg(
+        F.count(F.lit(1)).alias("starts"),
+        F.count_if(F.col("_finish") == 1).alias("wins"),
+        F.count_if(F.col("_finish") <= 3).alias("top3"),
+        F.sum(F.col("_finish").cast("long")).alias("_finish_sum"),
+    )
+    return g.select(
+        HORSE_ID,
+        "track_type",
+        "starts",
+        "wins",
+        "top3",
+        C.percent(F.col("wins"), F.col("starts")).alias("win_rate"),
+        C.exact_ratio(F.col("_finish_sum"), F.col("starts")).alias("avg_finish"),
+    ).orderBy(F.col(HORSE_ID).asc_nulls_last(), F.col("track_type").asc_nulls_last())
+
+
 def owner_win_roi(starts: DataFrame) -> DataFrame:
     """Win rate and return on stake per owner (``banushi_code``)."""
     return connection_win_roi(starts, "banushi_code")

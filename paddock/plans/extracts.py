@@ -161,6 +161,12 @@ def course_going_draw_bias(spark: SparkSession, feed_dir: str) -> DataFrame:
     return P.course_going_draw_bias(feed.races, feed.starts)
 
 
+def horse_surface_form(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every horse's record per surface over valid finishes."""
+    feed = Feed(spark, feed_dir)
+    return P.horse_surface_form(feed.races, feed.starts)
+
+
 def owner_win_roi(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Win rate and return on stake per owner over all valid finishes."""
     return P.owner_win_roi(Feed(spark, feed_dir).starts)
