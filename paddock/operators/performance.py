@@ -24,6 +24,7 @@ from paddock.sources.schemas import HORSE_ID, RACE_KEY
 JOCKEY_GROUP = ["kishu_code", "keibajo_code", "track_type", "distance_category"]
 SIRE_GROUP = ["sire_id", "sire_name", "track_type", "track_condition"]
 DRAW_GROUP = ["keibajo_code", "track_type", "going_code", "wakuban"]
+PAR_GROUP = ["keibajo_code", "track_type", "distance", "going_code"]
 
 
 def _win_measures(n: Column, wins: Column, win_odds_tenths: Column, winners_with_odds: Column) -> dict[str, Column]:
@@ -230,6 +231,48 @@ def horse_surface_form(races: DataFrame, starts: DataFrame) -> DataFrame:
     ).orderBy(F.col(HORSE_ID).asc_nulls_last(), F.col("track_type").asc_nulls_last())
 
 
+def race_time_tenths(soha_time: Column | str = "soha_time") -> Column:
+    """Finishing time ``MSST`` (minutes, seconds, tenths) in tenths; NULL for ``0000`` or junk."""
+    t = F.col(soha_time) if isinstance(soha_time, str) else soha_time
+    ok = C.is_digits_of_width(t, 4) & (t != F.lit("0000"))
+    minutes, seconds, tenths = (F.substring(t, 1, 1).cast("int"), F.substring(t, 2, 2).cast("int"),
+                                F.substring(t, 4, 1).cast("int"))
+    return F.when(ok, minutes * 600 + seconds * 10 + tenths)
+
+
+def speed_par_times(races: DataFrame, starts: DataFrame) -> DataFrame:
+    """Par (median) and best finishing time per course, surface, distance and going.
+
+    Valid finishes with a recorded time count. The median is exact: Spark's
+    ``median`` keeps one count per distinct time of a group, and times are
+    tenths of a second within a few minutes, so a group's state stays a few
+    thousand entries however many runs it holds.
+    """
+    r = races.select(
+        *RACE_KEY,
+        C.track_type().alias("track_type"),
+        C.digits_int("kyori").alias("distance"),
+        C.going().alias("going_code"),
+    )
+    timed = (
+        _valid_starts(starts)
+        .withColumn("_time", race_time_tenths())
+        .where(F.col("_time").isNotNull())
+        .join(r, RACE_KEY, "inner")
+    )
+    g = timed.groupBy(*PAR_GROUP).agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.median("_time").alias("_par"),
+        F.min("_time").alias("_best"),
+    )
+    return g.select(
+        *PAR_GROUP,
+        "runs",
+        (F.col("_par") / F.lit(10.0)).alias("par_seconds"),
+        (F.col("_best") / F.lit(10.0)).alias("best_seconds"),
+    ).orderBy(*[F.col(c).asc_nulls_last() for c in PAR_GROUP])
+
+
 def owner_win_roi(starts: DataFrame) -> DataFrame:
     """Win rate and return on stake per owner (``banushi_code``)."""
     return connection_win_roi(starts, "banushi_code")

@@ -167,6 +167,12 @@ def horse_surface_form(spark: SparkSession, feed_dir: str) -> DataFrame:
     return P.horse_surface_form(feed.races, feed.starts)
 
 
+def speed_par_times(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Par (median) and best finishing time per course, surface, distance and going."""
+    feed = Feed(spark, feed_dir)
+    return P.speed_par_times(feed.races, feed.starts)
+
+
 def owner_win_roi(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Win rate and return on stake per owner over all valid finishes."""
     return P.owner_win_roi(Feed(spark, feed_dir).starts)

@@ -25,6 +25,7 @@ JOBS = {
     "horse_pedigree": extracts.horse_pedigree,
     "course_going_draw_bias": extracts.course_going_draw_bias,
     "horse_surface_form": extracts.horse_surface_form,
+    "speed_par_times": extracts.speed_par_times,
     "owner_win_roi": extracts.owner_win_roi,
     "trainer_win_roi": extracts.trainer_win_roi,
     "group_win_rate": extracts.group_win_rate,
