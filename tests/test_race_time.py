@@ -10,7 +10,7 @@ from paddock.operators.performance import race_time_tenths
 CASES = [
     ("1345", 945),  # 1:34.5
     ("0586", 586),  # 58.6 seconds
-    ("3581", 2181),  # 3:58.1
+    ("3581", 2381),  # 3:58.1
     ("0000", None),  # no time recorded
     (None, None),
     ("13a5", None),
