@@ -16,12 +16,15 @@ the last committed micro-batch.
   every superseded row and adds the group of its replacement, and adds the
   summed changes to the stored counts. The work per batch is the batch and
   the year partitions it touches, not the history.
-* **Statistics joining several tables** (sires, jockeys) merge the batch
-  into the current tables they depend on and then refresh the aggregate
-  from those tables, so a superseded version stops counting and a race or
-  horse row arriving after its starts still attaches them. A race or horse
-  correction can move every start it joins to another group, so these are
-  recomputed whole on each trigger.
+* **Jockey statistics** recompute only the jockeys a micro-batch touches:
+  those of the start versions it replaces or adds, and those of every
+  current start of a race it changes. Their rows are swapped into the
+  stored result; other jockeys are not read again.
+* **Sire statistics** join three tables: a horse correction can move all of
+  a horse's starts to another sire, so they merge the batch into the
+  current tables and refresh the aggregate from them on each trigger. A
+  superseded version stops counting and a race or horse row arriving after
+  its starts still attaches them.
 * **Format violations** are stateless per record: each micro-batch is
   exploded into bad fields, repeats are dropped by Spark's streaming
   deduplication (its state holds violations only), and the file sink
@@ -46,7 +49,7 @@ from paddock.operators import quality as Q
 from paddock.operators.current import current_table
 from paddock.operators.extracts import in_years
 from paddock.plans.merges import read_current, upsert
-from paddock.sources.schemas import FEED_KEYS, FEED_SCHEMAS, START_KEY, partition_column
+from paddock.sources.schemas import FEED_KEYS, FEED_SCHEMAS, RACE_KEY, START_KEY, partition_column
 from paddock.sources.storage import TableStore, digest
 
 
@@ -209,6 +212,91 @@ def run_current_counts(
     return _start(record_stream(spark, source_dir, table, max_files_per_trigger), on_batch, checkpoint, available_now)
 
 
+def _in_years(stored: DataFrame | None, years: list[str]) -> DataFrame | None:
+    return None if stored is None else stored.where(F.col("kaisai_nen").isin(years))
+
+
+def _null_safe(left: DataFrame, right: DataFrame, column: str, how: str) -> DataFrame:
+    return left.join(right, left[column].eqNullSafe(right[column]), how)
+
+
+def run_jockey_stats(
+    spark: SparkSession,
+    source_dir: str,
+    store: TableStore,
+    base: str,
+    years_range: int,
+    min_races: int,
+    as_of_year: int,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Maintain every jockey's recent statistics, recomputing only the jockeys a batch touches.
+
+    A micro-batch touches the jockeys of every start version it replaces or
+    adds, and the jockeys of all current starts of every race whose record it
+    changes (a new distance or surface moves those starts to other groups).
+    The touched jockeys are stored for the epoch before the current tables
+    are merged; their statistics are then recomputed from the merged tables
+    and swapped into the stored result. A replayed epoch reuses its stored
+    touched set, and the recompute depends only on the current tables, so a
+    replay gives the same result.
+    """
+    tables = ("jvd_ra", "jvd_se")
+    result_name = f"{base}/result"
+
+    def current(t: str) -> DataFrame | None:
+        return read_current(store, f"{base}/{t}", t)
+
+    def on_batch(batch: DataFrame, epoch_id: int) -> None:
+        touched_name = f"{base}/_touched/{epoch_id}"
+        batch.persist()
+        try:
+            rows = {t: batch.where(F.col("feed") == t).select(f"{t}.*") for t in tables}
+            if store.read(touched_name) is None:
+                # Calendar years of one batch: a handful of values.
+                years = [r[0] for r in rows["jvd_ra"].select("kaisai_nen")
+                         .union(rows["jvd_se"].select("kaisai_nen")).distinct().collect()]
+                new_starts, old_starts = _changes(
+                    current_table(rows["jvd_se"], "jvd_se"), _in_years(current("jvd_se"), years), "jvd_se"
+                )
+                jockeys = new_starts.select("kishu_code")
+                if old_starts is not None:
+                    jockeys = jockeys.union(old_starts.select("kishu_code"))
+                changed_races, _ = _changes(
+                    current_table(rows["jvd_ra"], "jvd_ra"), _in_years(current("jvd_ra"), years), "jvd_ra"
+                )
+                stored_starts = _in_years(current("jvd_se"), years)
+                if stored_starts is not None:
+                    in_changed = stored_starts.join(changed_races.select(*RACE_KEY), RACE_KEY, "left_semi")
+                    jockeys = jockeys.union(in_changed.select("kishu_code"))
+                store.write(jockeys.distinct(), touched_name)
+            for t in tables:
+                if not rows[t].isEmpty():
+                    upsert(store, f"{base}/{t}", t, rows[t])
+        finally:
+            batch.unpersist()
+        result = store.read(result_name)
+        applied = None if result is None else result.agg(F.max("epoch")).first()[0]
+        if applied is not None and applied >= epoch_id:
+            return
+        touched = store.read(touched_name)
+        races = current("jvd_ra")
+        starts = current("jvd_se")
+        if races is None or starts is None:
+            return
+        fresh = P.jockey_course_stats(
+            races, _null_safe(starts, touched, "kishu_code", "left_semi"), None, years_range, min_races, as_of_year
+        )
+        if result is not None:
+            fresh = fresh.unionByName(_null_safe(result.drop("epoch"), touched, "kishu_code", "left_anti"))
+        store.write(fresh.withColumn("epoch", F.lit(epoch_id).cast("bigint")), result_name)
+
+    stream = _feed_union(spark, source_dir, list(tables), max_files_per_trigger)
+    return _start(stream, on_batch, checkpoint, available_now)
+
+
 def run_format_violations(
     spark: SparkSession,
     source_dir: str,
@@ -315,17 +403,27 @@ def stream_sire_track_condition_stats(spark: SparkSession, feed_dir: str,
 
 
 def stream_jockey_course_stats(spark: SparkSession, feed_dir: str, years_range: int = 5, min_races: int = 3,
-                               as_of_year: int = 2025, store: TableStore | None = None) -> DataFrame:
+                               as_of_year: int = 2025, store: TableStore | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Every jockey's recent statistics, as race and start records stream in.
 
-    ``as_of_year`` is fixed when the job starts so that refreshes agree.
+    Each trigger recomputes only the jockeys its records touch (see
+    :func:`run_jockey_stats`). ``as_of_year`` is fixed when the job starts
+    so that refreshes agree.
     """
-    out = _run_aggregate(
-        spark, feed_dir, f"jockey_course_stats_{years_range}_{min_races}_{as_of_year}", ["jvd_ra", "jvd_se"],
-        lambda cur: P.jockey_course_stats(cur["jvd_ra"], cur["jvd_se"], None, years_range, min_races, as_of_year),
-        store, None,
+    store = store or TableStore(spark)
+    base = _base(store, feed_dir, f"jockey_course_stats_{years_range}_{min_races}_{as_of_year}")
+    q = run_jockey_stats(spark, feed_dir, store, base, years_range, min_races, as_of_year,
+                         f"{store.location(base)}/_checkpoint", max_files_per_trigger=max_files_per_trigger)
+    q.awaitTermination()
+    result = store.read(f"{base}/result")
+    if result is None:
+        empty = spark.createDataFrame([], FEED_SCHEMAS["jvd_ra"])
+        return P.jockey_course_stats(empty, spark.createDataFrame([], FEED_SCHEMAS["jvd_se"]), None,
+                                     years_range, min_races, as_of_year)
+    return result.drop("epoch").orderBy(
+        F.col("roi").desc_nulls_first(), *[F.col(c).asc_nulls_last() for c in P.JOCKEY_GROUP]
     )
-    return out.orderBy(F.col("roi").desc_nulls_first(), *[F.col(c).asc_nulls_last() for c in P.JOCKEY_GROUP])
 
 
 def stream_feed_format_violations(spark: SparkSession, feed_dir: str, store: TableStore | None = None) -> DataFrame:
