@@ -20,11 +20,13 @@ the last committed micro-batch.
   those of the start versions it replaces or adds, and those of every
   current start of a race it changes. Their rows are swapped into the
   stored result; other jockeys are not read again.
-* **Sire statistics** join three tables: a horse correction can move all of
-  a horse's starts to another sire, so they merge the batch into the
-  current tables and refresh the aggregate from them on each trigger. A
-  superseded version stops counting and a race or horse row arriving after
-  its starts still attaches them.
+* **Sire statistics** likewise recompute only the sires a micro-batch
+  touches: the old and new sire of every horse record it changes, and the
+  sires of the horses of the starts and races it changes, each from its own
+  horses and their starts. A superseded version stops counting, and a race
+  or horse row arriving after its starts still attaches them.
+* :func:`run_current_aggregate` is the general form for any statistic of
+  the current tables: it refreshes the whole aggregate on each trigger.
 * **Format violations** are stateless per record: each micro-batch is
   exploded into bad fields, repeats are dropped by Spark's streaming
   deduplication (its state holds violations only), and the file sink
@@ -49,7 +51,7 @@ from paddock.operators import quality as Q
 from paddock.operators.current import current_table
 from paddock.operators.extracts import in_years
 from paddock.plans.merges import read_current, upsert
-from paddock.sources.schemas import FEED_KEYS, FEED_SCHEMAS, RACE_KEY, START_KEY, partition_column
+from paddock.sources.schemas import FEED_KEYS, FEED_SCHEMAS, HORSE_ID, RACE_KEY, START_KEY, partition_column
 from paddock.sources.storage import TableStore, digest
 
 
@@ -220,30 +222,29 @@ def _null_safe(left: DataFrame, right: DataFrame, column: str, how: str) -> Data
     return left.join(right, left[column].eqNullSafe(right[column]), how)
 
 
-def run_jockey_stats(
+def _run_touched(
     spark: SparkSession,
     source_dir: str,
     store: TableStore,
     base: str,
-    years_range: int,
-    min_races: int,
-    as_of_year: int,
+    tables: Sequence[str],
+    key: str,
+    touched_keys: Callable[[dict[str, DataFrame], Callable[[str], DataFrame | None]], DataFrame],
+    recompute: Callable[[dict[str, DataFrame], DataFrame], DataFrame],
     checkpoint: str,
-    available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    available_now: bool,
+    max_files_per_trigger: int | None,
 ) -> StreamingQuery:
-    """Maintain every jockey's recent statistics, recomputing only the jockeys a batch touches.
-
-    A micro-batch touches the jockeys of every start version it replaces or
-    adds, and the jockeys of all current starts of every race whose record it
-    changes (a new distance or surface moves those starts to other groups).
-    The touched jockeys are stored for the epoch before the current tables
-    are merged; their statistics are then recomputed from the merged tables
-    and swapped into the stored result. A replayed epoch reuses its stored
-    touched set, and the recompute depends only on the current tables, so a
-    replay gives the same result.
+    """Maintain statistics grouped under ``key``, recomputing only the keys a batch touches.
+
+    ``touched_keys(rows, current)`` gives the ``key`` values a micro-batch
+    touches, from its rows per table and the stored current tables before
+    the merge. That set is stored for the epoch, the current tables are
+    merged, and ``recompute(current, touched)`` gives the fresh rows of the
+    touched keys, which replace theirs in the stored result. A replayed epoch
+    reuses its stored set, and the recompute depends only on the current
+    tables, so a replay gives the same result.
     """
-    tables = ("jvd_ra", "jvd_se")
     result_name = f"{base}/result"
 
     def current(t: str) -> DataFrame | None:
@@ -255,23 +256,7 @@ def run_jockey_stats(
         try:
             rows = {t: batch.where(F.col("feed") == t).select(f"{t}.*") for t in tables}
             if store.read(touched_name) is None:
-                # Calendar years of one batch: a handful of values.
-                years = [r[0] for r in rows["jvd_ra"].select("kaisai_nen")
-                         .union(rows["jvd_se"].select("kaisai_nen")).distinct().collect()]
-                new_starts, old_starts = _changes(
-                    current_table(rows["jvd_se"], "jvd_se"), _in_years(current("jvd_se"), years), "jvd_se"
-                )
-                jockeys = new_starts.select("kishu_code")
-                if old_starts is not None:
-                    jockeys = jockeys.union(old_starts.select("kishu_code"))
-                changed_races, _ = _changes(
-                    current_table(rows["jvd_ra"], "jvd_ra"), _in_years(current("jvd_ra"), years), "jvd_ra"
-                )
-                stored_starts = _in_years(current("jvd_se"), years)
-                if stored_starts is not None:
-                    in_changed = stored_starts.join(changed_races.select(*RACE_KEY), RACE_KEY, "left_semi")
-                    jockeys = jockeys.union(in_changed.select("kishu_code"))
-                store.write(jockeys.distinct(), touched_name)
+                store.write(touched_keys(rows, current).distinct(), touched_name)
             for t in tables:
                 if not rows[t].isEmpty():
                     upsert(store, f"{base}/{t}", t, rows[t])
@@ -281,22 +266,121 @@ def run_jockey_stats(
         applied = None if result is None else result.agg(F.max("epoch")).first()[0]
         if applied is not None and applied >= epoch_id:
             return
-        touched = store.read(touched_name)
-        races = current("jvd_ra")
-        starts = current("jvd_se")
-        if races is None or starts is None:
+        cur = {t: current(t) for t in tables}
+        if any(df is None for df in cur.values()):
             return
-        fresh = P.jockey_course_stats(
-            races, _null_safe(starts, touched, "kishu_code", "left_semi"), None, years_range, min_races, as_of_year
-        )
+        touched = store.read(touched_name)
+        fresh = recompute(cur, touched)
         if result is not None:
-            fresh = fresh.unionByName(_null_safe(result.drop("epoch"), touched, "kishu_code", "left_anti"))
+            fresh = fresh.unionByName(_null_safe(result.drop("epoch"), touched, key, "left_anti"))
         store.write(fresh.withColumn("epoch", F.lit(epoch_id).cast("bigint")), result_name)
 
     stream = _feed_union(spark, source_dir, list(tables), max_files_per_trigger)
     return _start(stream, on_batch, checkpoint, available_now)
 
 
+def _batch_years(rows: dict[str, DataFrame]) -> list[str]:
+    # Calendar years of one batch: a handful of values.
+    years = rows["jvd_ra"].select("kaisai_nen").union(rows["jvd_se"].select("kaisai_nen")).distinct()
+    return [r[0] for r in years.collect()]
+
+
+def _changed_starts_and_races(rows, current, years):
+    """(start versions added, start versions replaced or None, races added or changed)."""
+    new_starts, old_starts = _changes(
+        current_table(rows["jvd_se"], "jvd_se"), _in_years(current("jvd_se"), years), "jvd_se"
+    )
+    changed_races, _ = _changes(current_table(rows["jvd_ra"], "jvd_ra"), _in_years(current("jvd_ra"), years), "jvd_ra")
+    return new_starts, old_starts, changed_races
+
+
+def run_jockey_stats(
+    spark: SparkSession,
+    source_dir: str,
+    store: TableStore,
+    base: str,
+    years_range: int,
+    min_races: int,
+    as_of_year: int,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Maintain every jockey's recent statistics, recomputing only the jockeys a batch touches.
+
+    A micro-batch touches the jockeys of every start version it replaces or
+    adds, and the jockeys of all current starts of every race whose record it
+    changes (a new distance or surface moves those starts to other groups).
+    """
+
+    def touched_keys(rows, current):
+        years = _batch_years(rows)
+        new_starts, old_starts, changed_races = _changed_starts_and_races(rows, current, years)
+        jockeys = new_starts.select("kishu_code")
+        if old_starts is not None:
+            jockeys = jockeys.union(old_starts.select("kishu_code"))
+        stored_starts = _in_years(current("jvd_se"), years)
+        if stored_starts is not None:
+            in_changed = stored_starts.join(changed_races.select(*RACE_KEY), RACE_KEY, "left_semi")
+            jockeys = jockeys.union(in_changed.select("kishu_code"))
+        return jockeys
+
+    def recompute(cur, touched):
+        starts = _null_safe(cur["jvd_se"], touched, "kishu_code", "left_semi")
+        return P.jockey_course_stats(cur["jvd_ra"], starts, None, years_range, min_races, as_of_year)
+
+    return _run_touched(spark, source_dir, store, base, ("jvd_ra", "jvd_se"), "kishu_code", touched_keys,
+                        recompute, checkpoint, available_now, max_files_per_trigger)
+
+
+def run_sire_stats(
+    spark: SparkSession,
+    source_dir: str,
+    store: TableStore,
+    base: str,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Maintain sire statistics by surface and going, recomputing only the sires a batch touches.
+
+    A micro-batch touches the old and new sire of every horse record it
+    changes, and the sires (per the stored horse register) of the horses of
+    every start version it replaces or adds and of every current start of a
+    race it changes. A touched sire is recomputed from its own horses and
+    their starts only.
+    """
+    sire = F.col("ketto_joho_01a").alias("sire_id")
+
+    def touched_keys(rows, current):
+        years = _batch_years(rows)
+        new_starts, old_starts, changed_races = _changed_starts_and_races(rows, current, years)
+        horse_ids = new_starts.select(HORSE_ID)
+        if old_starts is not None:
+            horse_ids = horse_ids.union(old_starts.select(HORSE_ID))
+        stored_starts = _in_years(current("jvd_se"), years)
+        if stored_starts is not None:
+            in_changed = stored_starts.join(changed_races.select(*RACE_KEY), RACE_KEY, "left_semi")
+            horse_ids = horse_ids.union(in_changed.select(HORSE_ID))
+        stored_horses = current("jvd_um")
+        new_horses, old_horses = _changes(current_table(rows["jvd_um"], "jvd_um"), stored_horses, "jvd_um")
+        sires = new_horses.select(sire)
+        if old_horses is not None:
+            sires = sires.union(old_horses.select(sire))
+        if stored_horses is not None:
+            sires = sires.union(stored_horses.join(horse_ids.distinct(), HORSE_ID, "left_semi").select(sire))
+        return sires
+
+    def recompute(cur, touched):
+        horses = cur["jvd_um"].join(touched, cur["jvd_um"]["ketto_joho_01a"].eqNullSafe(touched["sire_id"]),
+                                    "left_semi")
+        starts = cur["jvd_se"].join(horses.select(HORSE_ID), HORSE_ID, "left_semi")
+        return P.sire_track_condition_stats(cur["jvd_ra"], starts, horses)
+
+    return _run_touched(spark, source_dir, store, base, ("jvd_ra", "jvd_se", "jvd_um"), "sire_id", touched_keys,
+                        recompute, checkpoint, available_now, max_files_per_trigger)
+
+
 def run_format_violations(
     spark: SparkSession,
     source_dir: str,
@@ -344,16 +428,6 @@ def stream_payouts_current(spark: SparkSession, feed_dir: str, store: TableStore
     return _run_current(spark, feed_dir, "jvd_hr", store)
 
 
-def _run_aggregate(spark, feed_dir, job, tables, compute, store, empty_schema) -> DataFrame:
-    store = store or TableStore(spark)
-    base = _base(store, feed_dir, job)
-    q = run_current_aggregate(spark, feed_dir, tables, store, base, "result", compute,
-                              f"{store.location(base)}/_checkpoint")
-    q.awaitTermination()
-    out = store.read(f"{base}/result")
-    return out
-
-
 def _run_counts(spark: SparkSession, feed_dir: str, job: str, table: str, groups, store: TableStore | None,
                 max_files_per_trigger: int | None):
     store = store or TableStore(spark)
@@ -392,14 +466,25 @@ def stream_races_by_course(spark: SparkSession, feed_dir: str, start_year: str =
     ).orderBy(F.col("keibajo_code").asc_nulls_last())
 
 
-def stream_sire_track_condition_stats(spark: SparkSession, feed_dir: str,
-                                      store: TableStore | None = None) -> DataFrame:
-    """Sire performance by surface and going, as race, start and horse records stream in."""
-    out = _run_aggregate(
-        spark, feed_dir, "sire_track_condition_stats", ["jvd_ra", "jvd_se", "jvd_um"],
-        lambda cur: P.sire_track_condition_stats(cur["jvd_ra"], cur["jvd_se"], cur["jvd_um"]), store, None,
+def stream_sire_track_condition_stats(spark: SparkSession, feed_dir: str, store: TableStore | None = None,
+                                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sire performance by surface and going, as race, start and horse records stream in.
+
+    Each trigger recomputes only the sires its records touch (see
+    :func:`run_sire_stats`).
+    """
+    store = store or TableStore(spark)
+    base = _base(store, feed_dir, "sire_track_condition_stats")
+    q = run_sire_stats(spark, feed_dir, store, base, f"{store.location(base)}/_checkpoint",
+                       max_files_per_trigger=max_files_per_trigger)
+    q.awaitTermination()
+    result = store.read(f"{base}/result")
+    if result is None:
+        empty = {t: spark.createDataFrame([], FEED_SCHEMAS[t]) for t in ("jvd_ra", "jvd_se", "jvd_um")}
+        return P.sire_track_condition_stats(empty["jvd_ra"], empty["jvd_se"], empty["jvd_um"])
+    return result.drop("epoch").orderBy(
+        F.col("roi").desc_nulls_first(), *[F.col(c).asc_nulls_last() for c in P.SIRE_GROUP]
     )
-    return out.orderBy(F.col("roi").desc_nulls_first(), *[F.col(c).asc_nulls_last() for c in P.SIRE_GROUP])
 
 
 def stream_jockey_course_stats(spark: SparkSession, feed_dir: str, years_range: int = 5, min_races: int = 3,

@@ -82,7 +82,8 @@ def test_finish_distribution_over_many_batches(spark, store, split_feed):
 
 @pytest.mark.parametrize("job, sql", [(jobs.stream_finish_distribution, "stream_finish_distribution"),
                                       (jobs.stream_races_by_course, "stream_races_by_course"),
-                                      (jobs.stream_jockey_course_stats, "stream_jockey_course_stats")])
+                                      (jobs.stream_jockey_course_stats, "stream_jockey_course_stats"),
+                                      (jobs.stream_sire_track_condition_stats, "stream_sire_track_condition_stats")])
 def test_maintained_by_change_over_many_batches(spark, store, split_feed, job, sql):
     feed_dir, parts_dir = split_feed
     got = job(spark, parts_dir, store=store, max_files_per_trigger=1).toPandas()
