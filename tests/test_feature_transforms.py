@@ -1,7 +1,8 @@
 """Feature transforms on small hand-made frames, checked against pandas.
 
 pandas is the model here: ``pandas.cut`` for bins, the textbook formulas for
-scaling. The rows include NULL, NaN, constant columns and repeated values.
+scaling. The rows include NULL, NaN, constant columns and repeated values,
+both hand-picked and generated with hypothesis.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from paddock.operators import features as FE
 
@@ -100,3 +103,42 @@ def test_encode_categorical_rejects_colliding_names(spark):
     df = spark.createDataFrame([(1, "a")], "c_a int, c string")
     with pytest.raises(ValueError):
         FE.encode_categorical(df, "c")
+
+
+# Generated columns: small and large magnitudes, repeats, NULLs and NaNs.
+_values = st.lists(
+    st.one_of(
+        st.none(),
+        st.just(float("nan")),
+        st.integers(-1000, 1000).map(float),
+        st.floats(-1e6, 1e6, allow_nan=False, allow_infinity=False),
+    ),
+    min_size=1,
+    max_size=25,
+)
+_settings = settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+
+
+@_settings
+@given(values=_values, bins=st.integers(1, 12))
+def test_bin_equal_width_matches_pandas_cut_generated(spark, values, bins):
+    s = pd.Series(values, dtype="float64")
+    if not s.notna().any():
+        return
+    got = _by_id(FE.bin_equal_width(_frame(spark, values), "x", bins), "x_bin")
+    for i, e in enumerate(pd.cut(s, bins, labels=False)):
+        assert _same(got[i], None if pd.isna(e) else int(e)), (i, values[i], got[i], e)
+
+
+@_settings
+@given(values=_values)
+def test_scalings_match_formulas_generated(spark, values):
+    s = pd.Series(values, dtype="float64")
+    lo, hi, mean, sd = s.min(), s.max(), s.mean(), s.std(ddof=1)
+    minmax = _by_id(FE.normalize_min_max(_frame(spark, values), "x"), "x_norm")
+    standard = _by_id(FE.normalize_standard(_frame(spark, values), "x"), "x_norm")
+    for i, v in enumerate(s):
+        e1 = None if pd.isna(v) or hi == lo else (v - lo) / (hi - lo)
+        e2 = None if pd.isna(v) or not np.isfinite(sd) or sd == 0 else (v - mean) / sd
+        assert _same(minmax[i], e1) or math.isclose(minmax[i], e1, rel_tol=1e-9, abs_tol=1e-12), (i, minmax[i], e1)
+        assert _same(standard[i], e2) or math.isclose(standard[i], e2, rel_tol=1e-7, abs_tol=1e-9), (i, standard[i], e2)
