@@ -74,12 +74,20 @@ class _FileSystem:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(self.path(p))]
 
-    def fingerprint(self, files: Sequence[str]) -> list[tuple[str, int, int]]:
-        out = []
-        for f in sorted(files):
-            st = self._fs.getFileStatus(self.path(f))
-            out.append((f, int(st.getLen()), int(st.getModificationTime())))
-        return out
+    def fingerprint(self, files: Sequence[str]) -> list[Any]:
+        """Digest of the file paths plus total size and file count of each folder.
+
+        One content summary per folder, not one status call per file, so a
+        table of hundreds of thousands of files costs a call per partition
+        folder. Added, removed and resized files change it; a file rewritten
+        in place with its size unchanged does not (use ``force_refresh``).
+        """
+        folders = sorted({f.rsplit("/", 1)[0] for f in files})
+        sizes = []
+        for d in folders:
+            summary = self._fs.getContentSummary(self.path(d))
+            sizes.append((d, int(summary.getLength()), int(summary.getFileCount())))
+        return [digest(*sorted(files)), sizes]
 
 
 class TableStore:
@@ -169,8 +177,8 @@ class TableStore:
         self.write(df, name, partition_by)
         return self.read(name, schema)
 
-    def input_fingerprint(self, df: DataFrame) -> list[tuple[str, int, int]]:
-        """Files a plan reads, with sizes and modification times (stale check)."""
+    def input_fingerprint(self, df: DataFrame) -> list[Any]:
+        """Fingerprint of the files a plan reads (stale check); see :meth:`_FileSystem.fingerprint`."""
         return self._fs.fingerprint(df.inputFiles())
 
 
@@ -186,8 +194,8 @@ def materialize(
     """Return the stored result of ``build()``, computing and storing it first when needed.
 
     The result is stored under ``name`` plus a digest of ``identity`` (the
-    query text or job name), ``params`` and the files the plan reads with
-    their sizes and modification times. A repeated call with the same values
+    query text or job name), ``params`` and a fingerprint of the files the
+    plan reads (their paths, and size and count per folder). A repeated call with the same values
     on unchanged input returns the stored rows; changed values or changed
     input make a new digest and are computed afresh; ``force_refresh``
     recomputes even on a hit. Stored rows carry no order, so ``order_by``
