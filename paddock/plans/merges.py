@@ -59,13 +59,17 @@ def upsert(store: TableStore, name: str, table: str, records: DataFrame) -> Data
             merged = previous.unionByName(merged)
         store.write(current_table(merged, table), name)
         return read_current(store, name, table)
-    years = sorted(r[0] for r in merged.select(part).distinct().collect())
     if previous is not None:
+        # Only a stored table needs pruning to the touched years; a first
+        # merge writes every partition the records have, in one pass.
+        years = sorted(r[0] for r in merged.select(part).distinct().collect())
         if not years:
             return previous
         merged = previous.where(F.col(part).isin(years)).unionByName(merged)
     store.replace_partitions(current_table(merged, table), name, [part])
-    return read_current(store, name, table)
+    stored = read_current(store, name, table)
+    # A first merge of no records leaves no partition behind.
+    return stored if stored is not None else _empty(store, table)
 
 
 def merge_current(spark: SparkSession, feed_dir: str, table: str, store: TableStore | None = None) -> DataFrame:

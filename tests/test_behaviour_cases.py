@@ -84,3 +84,11 @@ def test_previous_races_cutoff_day(spark, inclusive, dates):
     out = X.horse_previous_races(races, starts, horse, "20200105", inclusive=inclusive)
     got = [r.race_date for r in out.collect()]
     assert got == dates
+
+
+def test_first_merge_of_no_records_gives_an_empty_table(spark, store):
+    from paddock.plans.merges import upsert
+
+    out = upsert(store, "empty", "jvd_se", _feed_frame(spark, "jvd_se", []))
+    assert out.count() == 0
+    assert out.columns == FEED_SCHEMAS["jvd_se"].fieldNames()
