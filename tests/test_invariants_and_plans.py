@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from test_reference_sql import JOBS
 
+from paddock.functions import columns as C
 from paddock.operators import distribution as D
 from paddock.operators import performance as P
 from paddock.plans import extracts, features, profiling, reports
@@ -103,3 +104,19 @@ def test_year_bounds_reach_the_scan(spark, data_dir):
     plan = _plan(D.races_by_year(races, "2020", "2024"))
     scan = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert any("kaisai_nen" in line and "2020" in line and "2024" in line for line in scan), scan
+
+
+@pytest.mark.parametrize("feed", FEEDS)
+@pytest.mark.parametrize("name", ["course_going_draw_bias", "horse_surface_form"])
+def test_bracket_and_surface_records_are_consistent(spark, data_dir, feed, name):
+    df = JOBS[name](spark, str(data_dir / feed))
+    bad = df.where((F.col("wins") > F.col("top3")) | (F.col("top3") > F.col("starts")) | (F.col("starts") < 1))
+    assert bad.count() == 0
+    # Every valid finish of a current start in a current race is counted exactly once.
+    if name == "horse_surface_form":
+        feed_obj = Feed(spark, str(data_dir / feed))
+        valid = feed_obj.starts.where(C.valid_finish()).join(
+            feed_obj.races.select("kaisai_nen", "kaisai_tsukihi", "keibajo_code", "race_bango"),
+            ["kaisai_nen", "kaisai_tsukihi", "keibajo_code", "race_bango"],
+        ).count()
+        assert df.agg(F.sum("starts")).first()[0] == (valid or None)
