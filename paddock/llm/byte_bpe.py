@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -35,7 +36,7 @@ HEAP_BYTES = 128
 #: Words longer than this many characters are not remembered.
 WORD_LENGTH = 32
 #: Encodings that a worker remembers, of words and of windows, before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 
 
 class BytePairEncoder(dict):
@@ -51,8 +52,12 @@ class BytePairEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = [i for piece in PIECE.findall(word) for i in self.encode_piece(piece.encode())]
-        packed = np.array(ids, "<i4").tobytes()
+        letters = word.isalpha() or (word[0] == " " and word[1:].isalpha())
+        pieces = [word] if letters else PIECE.findall(word)
+        if len(pieces) > 1:
+            packed = b"".join([self[piece] for piece in pieces])
+        else:
+            packed = array("i", self.encode_piece(word.encode())).tobytes()
         if len(word) <= WORD_LENGTH:
             self[word] = packed
         return packed
