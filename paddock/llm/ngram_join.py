@@ -6,9 +6,8 @@ such a common shingle can link. Each group of candidates is put into a prefix
 tree; a set walks down the tree, counts the shingles it shares with a branch
 once for all sets below, and leaves a branch as soon as too few can follow.
 
-The job moves shingles, not pairs. Sets first meet the partner they share most
-with, which joins nearly all copies; then the groups that still hold several
-components are searched in full.
+The job moves shingles, not pairs of documents, and compares whole sets only
+where a link may still be missing.
 """
 
 from __future__ import annotations
@@ -26,15 +25,24 @@ from paddock.llm.shingles import HASH_BITS, mix, shingle_sets
 
 #: Sets link when LEAST / 100 of their union is common to both.
 LEAST = 75
+#: Share of a set's shingles that its start holds beyond the least; similar sets share so many more.
+EXTRA = 0.1
 #: Shingles kept in the list of common ones, and how often one must occur in a chunk to be counted.
 COMMON_SHINGLES = 500_000
 COMMON_IN_CHUNK = 3
+#: Times that sets without a link left to find are taken out of the groups.
+FILTER_ROUNDS = 3
 #: Sets that one task compares with each other at a time.
 BLOCK_SETS = 1_000
 #: Bits of the filter that tells which sets are needed; a full filter only lets more sets pass.
 FILTER_BITS = 26
 
 
+def least_common(sizes: Column) -> Column:
+    """Shingles at its start that a set of this size has in common with any set it links with."""
+    return F.ceil(EXTRA * F.ceil(LEAST / 100 * sizes))
+
+
 def needed(sizes: np.ndarray | int) -> np.ndarray | int:
     """Shared shingles that two sets need, given the sum of their sizes."""
     return -(-LEAST * sizes // (100 + LEAST))
@@ -97,7 +105,10 @@ def common_shingles(docs: DataFrame, text: str) -> CommonShingles:
 
 
 def signatures(docs: DataFrame, text: str, common: CommonShingles) -> DataFrame:
-    """Rows (shingle, id): the first shingles of every set, enough for any similar set to share one."""
+    """Rows (shingle, id): the first shingles of every set.
+
+    Sets that link have at least least_common of these in common.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def first(_, hashes, sizes):
@@ -105,35 +116,33 @@ def signatures(docs: DataFrame, text: str, common: CommonShingles) -> DataFrame:
         marked, starts = shared.value.ordered(hashes, sizes), np.cumsum(sizes) - sizes
         _, once = np.unique(ids, return_index=True)
         once = once[sizes[once] > 0]
-        lengths = sizes[once] - -(-LEAST * sizes[once] // 100) + 1
+        lengths = sizes[once] - -(-LEAST * sizes[once] // 100) + np.ceil(EXTRA * sizes[once]).astype(np.int64)
         places = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths) + np.repeat(starts[once], lengths)
         return marked[places].view(np.int64), np.repeat(ids[once], lengths)
 
     return map_sets(docs, text, first, "shingle long, id long", [])
 
 
-def candidate_groups(signature: DataFrame) -> DataFrame:
-    """Rows (shingle, weight, hub, id): sets that share a first shingle.
+def candidate_groups(signature: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Rows (shingle, weight, hub, id): sets that share a first shingle and could link.
 
-    Shingles with the same sets are one group; weight is their number. The hub
-    is the smallest id of the group.
+    A set that shares too few of its first shingles with all others together
+    is left out: it has a passage in common with them at most. Shingles with
+    the same sets are one group; weight is their number. The hub is the
+    smallest id of the group.
     """
     within = Window.partitionBy("shingle")
-    shared = (
-        signature.repartition("shingle")
-        .dropDuplicates(["shingle", "id"])
-        .withColumns(
-            {
-                "sets": F.count("*").over(within),
-                "members": F.sum(F.xxhash64("id").cast("decimal(20,0)")).over(within),
-                "hub": F.min("id").over(within),
-            }
-        )
-        .where("sets > 1")
+    seen = signature.repartition("shingle").dropDuplicates(["shingle", "id"]).withColumn("sets", F.count("*").over(within))
+    shared = cut_lineage(seen.where("sets > 1").drop("sets"))
+    counts = shared.groupBy("id").agg(F.count("*").alias("common"))
+    able = counts.join(sizes, "id").where(F.col("common") >= least_common(F.col("n_shingles"))).select("id").distinct()
+    members = F.sum(F.xxhash64("id").cast("decimal(20,0)")).over(within)
+    left = shared.join(able, "id", "left_semi").withColumns(
+        {"sets": F.count("*").over(within), "members": members, "hub": F.min("id").over(within)}
     )
-    shared = cut_lineage(shared.withColumn("members", F.xxhash64("members", "sets", "hub")).drop("sets"))
-    groups = shared.where("id = hub").groupBy("members").agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
-    return cut_lineage(shared.join(groups, ["members", "shingle"]).select("shingle", "weight", "hub", "id"))
+    left = cut_lineage(left.where("sets > 1").withColumn("members", F.xxhash64("members", "sets", "hub")).drop("sets"))
+    groups = left.where("id = hub").groupBy("members").agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
+    return cut_lineage(left.join(groups, ["members", "shingle"]).select("shingle", "weight", "hub", "id"))
 
 
 def sets_of(docs: DataFrame, text: str, common: CommonShingles, ids: DataFrame) -> DataFrame:
@@ -271,28 +280,72 @@ def link_groups(groups: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def best_partners(groups: DataFrame) -> DataFrame:
-    """Groups of each hub with the sets that share more first shingles with it than with any other hub."""
+    """Rows (id, hub): for every set the hub with which it shares most of its first shingles."""
     shared = groups.where("id <> hub").groupBy("id", "hub").agg(F.sum("weight").alias("weight"))
-    best = shared.groupBy("id").agg(F.max_by("hub", F.struct("weight", "hub")).alias("hub"))
-    # A popular hub meets its sets in several shares.
-    sizes = best.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("shares"))
-    dealt = best.join(sizes, "hub").select("hub", "id", F.pmod(F.xxhash64("id"), F.col("shares")).cast("int").alias("share"))
+    return shared.groupBy("id").agg(F.max_by("hub", F.struct("weight", "hub")).alias("hub"))
+
+
+def stars(partners: DataFrame) -> DataFrame:
+    """Groups of each hub with the sets it suits best; a popular hub meets them in several shares."""
+    sizes = partners.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("shares"))
+    dealt = partners.join(sizes, "hub").select("hub", "id", F.pmod(F.xxhash64("id"), F.col("shares")).cast("int").alias("share"))
     hubs = sizes.select("hub", F.col("hub").alias("id"), F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
     return dealt.unionByName(hubs).select(F.struct("hub", "share").alias("group"), F.col("id").alias("part"), "id")
 
 
-def open_groups(groups: DataFrame, known: DataFrame) -> DataFrame:
-    """Groups that still hold several components, large ones as pairs of blocks."""
-    labelled = groups.join(known, groups.id == known.node, "left").select(
-        "shingle", "id", F.coalesce("component", "id").alias("part")
-    )
-    several = labelled.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n"))
-    several = several.where("low <> high").select("shingle", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks"))
-    dealt = labelled.join(several, "shingle").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    met = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    pairs = dealt.select("shingle", "id", "part", "own", met)
-    group = F.struct("shingle", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
-    return pairs.select(group.alias("group"), "part", "id")
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Groups (group, part, id) for all pairs of members (name, part, id) of one name but different parts.
+
+    A name with many members is split into blocks that meet in pairs. A large
+    part has blocks of its own, which need not meet each other.
+    """
+    parts = members.groupBy("name", "part").agg(F.count("*").alias("n"))
+    names = parts.groupBy("name").agg(F.count("*").alias("parts"), F.sum("n").alias("total")).where("parts > 1")
+    large = F.col("n") > BLOCK_SETS
+    among = F.when(large, F.ceil(F.col("n") / BLOCK_SETS)).otherwise(F.ceil(F.col("total") / BLOCK_SETS))
+    split = parts.join(names, "name").select("name", "part", F.when(large, F.col("part")).alias("whole"), among.alias("among"))
+    share = F.pmod(F.xxhash64(F.when(F.col("whole").isNull(), F.col("part")).otherwise(F.col("id"))), F.col("among"))
+    dealt = cut_lineage(members.join(split, ["name", "part"]).withColumn("block", F.struct("whole", share.alias("share"))))
+    blocks = dealt.select("name", "block").distinct()
+    others = blocks.select("name", F.col("block").alias("other"))
+    met = blocks.join(others, "name").where("block <= other and (block.whole is null or not block.whole <=> other.whole)")
+    tasks = met.select("name", F.struct("name", "block", "other").alias("group"), F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
+    keys = [F.col("t.name") == F.col("m.name"), F.col("t.block").eqNullSafe(F.col("m.block"))]
+    return tasks.alias("t").join(dealt.alias("m"), keys).select("group", "part", "id")
+
+
+def across_clusters(groups: DataFrame, clusters: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Members (name, id) of groups that hold several clusters.
+
+    A set stays only while it shares enough first shingles with other
+    clusters; otherwise it has no link left to find.
+    """
+    left = groups.join(clusters, groups.id == clusters.node).join(sizes, "id")
+    left = left.select("shingle", "weight", "id", "n_shingles", F.col("component").alias("cluster"))
+    for _ in range(FILTER_ROUNDS):
+        spans = left.groupBy("shingle").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"))
+        left = cut_lineage(left.join(spans.where("low <> high").select("shingle"), "shingle"))
+        common = left.groupBy("id", "n_shingles").agg(F.sum("weight").alias("common"))
+        left = left.join(common.where(F.col("common") >= least_common(F.col("n_shingles"))).select("id"), "id", "left_semi")
+    return left.select(F.col("shingle").alias("name"), "id")
+
+
+def links(groups: DataFrame, sets: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all similar sets.
+
+    First every set meets its best partner, which joins nearly all copies.
+    Best partners also form clusters; different components of a cluster are
+    compared in full. Last come sets that could link across clusters.
+    """
+    partners = cut_lineage(best_partners(groups))
+    found = cut_lineage(link_groups(stars(partners), sets))
+    clusters = components(partners.select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    within = clusters.select(F.col("component").alias("name"), F.col("node").alias("id"))
+    for members in (within, across_clusters(groups, clusters, sizes)):
+        known = components(found)
+        labelled = members.join(known, members.id == known.node, "left").select("name", "id", F.coalesce("component", "id").alias("part"))
+        found = cut_lineage(found.unionByName(link_groups(in_blocks(labelled), sets)))
+    return found
 
 
 def join(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -306,11 +359,10 @@ def join(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     identified = cut_lineage(
         map_sets(docs, text, lambda keys, h, n: (keys[0], n.astype(np.int64), set_ids(h, n)), "key long, n_shingles long, id long", [key_name])
     )
-    groups = candidate_groups(signatures(docs, text, common))
+    sizes = identified.select("id", "n_shingles").distinct()
+    groups = candidate_groups(signatures(docs, text, common), sizes)
     sets = sets_of(docs, text, common, groups)
-    first = cut_lineage(link_groups(best_partners(groups), sets))
-    rest = cut_lineage(link_groups(open_groups(groups, components(first)), sets))
-    linked = components(first.unionByName(rest))
+    linked = components(links(groups, sets, sizes))
     named = identified.join(linked, identified.id == linked.node, "left").select(
         "key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "id")).alias("part")
     )
