@@ -177,7 +177,8 @@ class LanguageModels:
 
     def calibrate(self, texts: list[str], labels: list[str]) -> None:
         """Fit the confidence and the limits of rejection on labelled texts."""
-        entropy, sizes = self.cross_entropy(texts)
+        some = [self.cross_entropy(texts[i : i + 100]) for i in range(0, len(texts), 100)]
+        entropy, sizes = (np.concatenate(x) for x in zip(*some))
         truth = np.array([self.languages.index(x) for x in labels])
         used = sizes > 0
         entropy, sizes, truth = entropy[used], sizes[used], truth[used]
@@ -218,7 +219,7 @@ def train(
     text: str = "text",
     label: str = "lang",
     max_ngrams: int = 2_000_000,
-    calibration_texts: int = 4000,
+    calibration_texts: int = 2000,
 ) -> LanguageModels:
     """Learn one model per label from all labelled texts.
 
