@@ -31,7 +31,7 @@ EXTRA = 0.1
 COMMON_SHINGLES = 500_000
 COMMON_IN_CHUNK = 3
 #: Times that sets without a link left to find are taken out of the groups.
-FILTER_ROUNDS = 3
+FILTER_ROUNDS = 2
 #: Sets that one task compares with each other at a time.
 BLOCK_SETS = 1_000
 #: Bits of the filter that tells which sets are needed; a full filter only lets more sets pass.
@@ -338,14 +338,14 @@ def links(groups: DataFrame, sets: DataFrame, sizes: DataFrame) -> DataFrame:
     compared in full. Last come sets that could link across clusters.
     """
     partners = cut_lineage(best_partners(groups))
-    found = cut_lineage(link_groups(stars(partners), sets))
+    first = cut_lineage(link_groups(stars(partners), sets))
+    known = components(first)
     clusters = components(partners.select(F.col("id").alias("a"), F.col("hub").alias("b")))
-    within = clusters.select(F.col("component").alias("name"), F.col("node").alias("id"))
-    for members in (within, across_clusters(groups, clusters, sizes)):
-        known = components(found)
-        labelled = members.join(known, members.id == known.node, "left").select("name", "id", F.coalesce("component", "id").alias("part"))
-        found = cut_lineage(found.unionByName(link_groups(in_blocks(labelled), sets)))
-    return found
+    within = clusters.select(F.struct(F.lit("cluster"), "component").alias("name"), F.col("node").alias("id"))
+    across = across_clusters(groups, clusters, sizes).select(F.struct(F.lit("shingle"), "name").alias("name"), "id")
+    members = within.union(across)
+    parts = members.join(known, members.id == known.node, "left").select("name", "id", F.coalesce("component", "id").alias("part"))
+    return first.unionByName(cut_lineage(link_groups(in_blocks(parts), sets)))
 
 
 def join(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
