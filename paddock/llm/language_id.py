@@ -176,7 +176,10 @@ class LanguageModels:
         return (sums[ends - sizes] - sums[ends]) / np.maximum(sizes, 1)[:, None], sizes
 
     def calibrate(self, texts: list[str], labels: list[str]) -> None:
-        """Fit the confidence and the limits of rejection on labelled texts."""
+        """Fit the confidence and the limits of rejection on labelled texts; a language without any rejects nothing."""
+        self.typical, self.spread = np.full(len(self.languages), np.inf), np.zeros((2, len(self.languages)))
+        if not texts:
+            return
         some = [self.cross_entropy(texts[i : i + 100]) for i in range(0, len(texts), 100)]
         entropy, sizes = (np.concatenate(x) for x in zip(*some))
         truth = np.array([self.languages.index(x) for x in labels])
@@ -187,7 +190,6 @@ class LanguageModels:
             losses[sharpness] = -np.log(self.posterior(entropy, sizes, sharpness)[rows, truth] + 1e-9).mean()
         self.sharpness = float(min(losses, key=losses.get)) if len(truth) else 1.0
         own = entropy[rows, truth]
-        self.typical, self.spread = np.full(len(self.languages), np.inf), np.zeros((2, len(self.languages)))
         for language in set(truth.tolist()):
             values, lengths = own[truth == language], sizes[truth == language]
             self.typical[language] = middle = np.median(values)
