@@ -72,7 +72,7 @@ class CommonShingles:
 
 def set_ids(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A 64-bit id per set; equal sets have equal ids."""
-    sums = np.concatenate([[0], np.cumsum(mix(hashes + np.uint64(1)))]).astype(np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.uint64(1)))])
     ends = np.cumsum(sizes)
     return mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
 
