@@ -45,13 +45,3 @@ def current_where(df: DataFrame, table: str, condition: Column) -> DataFrame:
     key = FEED_KEYS[table]
     candidates = df.where(condition).select(*key).distinct()
     return current_table(df.join(candidates, key, "left_semi"), table).where(condition)
-
-
-def distinct_records(df: DataFrame, table: str) -> DataFrame:
-    """Delivered records with exact repeats counted once.
-
-    Rows sharing a key and ``received_at`` are copies of one record, so the
-    pair identifies a record; deduplicating on it shuffles the same rows as a
-    full-row distinct but compares far fewer bytes.
-    """
-    return df.dropDuplicates(FEED_KEYS[table] + ["received_at"])

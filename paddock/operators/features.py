@@ -37,31 +37,26 @@ def encode_categorical(
     column: str,
     prefix: str | None = None,
     categories: Sequence[str] | None = None,
-    max_categories: int = 1000,
 ) -> DataFrame:
     """Append one boolean indicator per category, named ``{prefix}_{value}``.
 
     Categories are the sorted distinct non-NULL values of ``column`` (pass
     ``categories`` to fix them); NULL matches none. The source column is
-    kept. The distinct values are gathered once, so their number is capped
-    by ``max_categories``; generated names that collide case-insensitively
-    with each other or an existing column are rejected.
+    kept. A name that differs only in case from an existing column or an
+    earlier indicator gets a suffix: ``_2``, ``_3`` and so on.
     """
     prefix = prefix or column
     if categories is None:
-        found = (
-            df.where(F.col(column).isNotNull()).select(F.col(column).cast("string").alias("v"))
-            .distinct().orderBy("v").limit(max_categories + 1).collect()
-        )
-        categories = [r.v for r in found]
-        if len(categories) > max_categories:
-            raise ValueError(f"{column} has more than {max_categories} categories; pass categories explicitly")
-    names = [f"{prefix}_{v}" for v in categories]
-    seen = {c.lower() for c in df.columns}
-    for n in names:
-        if n.lower() in seen:
-            raise ValueError(f"indicator column {n!r} collides with an existing column")
-        seen.add(n.lower())
+        found = df.where(F.col(column).isNotNull()).select(F.col(column).cast("string").alias("v")).distinct()
+        categories = [r.v for r in found.orderBy("v").collect()]
+    names, seen = [], {c.lower() for c in df.columns}
+    for v in categories:
+        name, number = f"{prefix}_{v}", 1
+        while name.lower() in seen:
+            number += 1
+            name = f"{prefix}_{v}_{number}"
+        names.append(name)
+        seen.add(name.lower())
     value = F.col(column).cast("string")
     return df.select("*", *[F.coalesce(value == F.lit(v), F.lit(False)).alias(n) for v, n in zip(categories, names)])
 

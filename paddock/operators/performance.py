@@ -28,15 +28,14 @@ PAR_GROUP = ["keibajo_code", "track_type", "distance", "going_code"]
 
 
 def _win_measures(n: Column, wins: Column, win_odds_tenths: Column, winners_with_odds: Column) -> dict[str, Column]:
-    """Rounded win rate, mean winning odds and return on stake.
+    """Rounded win rate and mean winning odds.
 
     ``win_odds_tenths`` is the sum of winners' odds in tenths (NULL when no
-    winner has numeric odds). ROI = 100 * (sum of odds / 10) / n = 10 * T / n.
+    winner has numeric odds).
     """
     return {
         "win_rate": C.percent(wins, n),
         "avg_win_odds": C.exact_ratio(win_odds_tenths, winners_with_odds * F.lit(10)),
-        "roi": C.exact_ratio(win_odds_tenths * F.lit(10), n),
     }
 
 
@@ -55,9 +54,8 @@ def _winner_aggs() -> list[Column]:
         F.count(F.lit(1)).alias("total_races"),
         F.count_if(win).alias("wins"),
         F.count_if(F.col("_finish") <= 3).alias("top3"),
-        # Non-winners add 0, so the sum is NULL only when every row is a
-        # winner without numeric odds.
-        F.sum(F.when(win, F.col("_odds")).otherwise(F.lit(0))).alias("_win_odds_tenths"),
+        # Only winners with numeric odds add to the returns.
+        F.sum(F.when(win & F.col("_odds").isNotNull(), F.col("_odds")).otherwise(F.lit(0))).alias("_win_odds_tenths"),
         F.count_if(win & F.col("_odds").isNotNull()).alias("_winners_with_odds"),
     ]
 

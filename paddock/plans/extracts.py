@@ -108,14 +108,14 @@ def jockey_course_stats(
     jockey_code: str = "22867",
     years_range: int = 5,
     min_races: int = 3,
-    as_of_year: int | None = 2025,
+    as_of_year: int | None = None,
 ) -> DataFrame:
     """One jockey's recent course, surface and distance statistics.
 
     Only the starts ever delivered with this jockey are ranked for their
     current version (see :func:`current_where`), so the job reads the starts
-    table once more but never shuffles all of it. ``as_of_year`` is pinned so
-    results do not move with the clock; pass None for the current year.
+    table once more but never shuffles all of it. ``as_of_year``
+    defaults to the current year.
     """
     feed = Feed(spark, feed_dir)
     starts = current_where(feed.raw("jvd_se"), "jvd_se", F.col("kishu_code") == jockey_code)
@@ -127,7 +127,7 @@ def jockey_course_stats_all(
     feed_dir: str,
     years_range: int = 5,
     min_races: int = 3,
-    as_of_year: int | None = 2025,
+    as_of_year: int | None = None,
 ) -> DataFrame:
     """Every jockey's recent course, surface and distance statistics in one job."""
     feed = Feed(spark, feed_dir)

@@ -1,4 +1,4 @@
--- Jockey 22867's statistics by course, surface and distance band, as of 2025 over 5 years.
+-- Jockey 22867's statistics by course, surface and distance band, as of the current year over 5 years.
 WITH ra AS (
   SELECT * FROM jvd_ra
   QUALIFY row_number() OVER (PARTITION BY kaisai_nen, kaisai_tsukihi, keibajo_code, race_bango ORDER BY received_at DESC) = 1
@@ -11,7 +11,7 @@ WITH ra AS (
     CASE WHEN regexp_full_match(se.kakutei_chakujun, '[0-9]+') THEN TRY_CAST(se.kakutei_chakujun AS INTEGER) END AS fin, CASE WHEN regexp_full_match(se.tansho_odds, '[0-9]+') THEN TRY_CAST(se.tansho_odds AS BIGINT) END AS odds
   FROM se JOIN ra USING (kaisai_nen, kaisai_tsukihi, keibajo_code, race_bango)
   WHERE regexp_full_match(se.kakutei_chakujun, '[0-9]+') AND se.kakutei_chakujun NOT IN ('00', '99') AND se.kishu_code = '22867'
-    AND CASE WHEN regexp_full_match(se.kaisai_nen, '[0-9]+') THEN TRY_CAST(se.kaisai_nen AS INTEGER) END >= 2025 - 5
+    AND CASE WHEN regexp_full_match(se.kaisai_nen, '[0-9]+') THEN TRY_CAST(se.kaisai_nen AS INTEGER) END >= year(current_date) - 5
 ), g AS (
   SELECT kishu_code, keibajo_code, track_type, distance_category,
     count(*) AS n, count(*) FILTER (WHERE fin = 1) AS wins, count(*) FILTER (WHERE fin <= 3) AS top3,

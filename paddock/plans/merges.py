@@ -18,7 +18,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from paddock.functions import columns as C
 from paddock.operators.current import current_table
@@ -104,36 +104,43 @@ def stallions_current(spark: SparkSession, feed_dir: str, store: TableStore | No
 
 
 _BATCH = "batch_date"
-_LOG_SCHEMA = StructType([StructField(_BATCH, DateType())])
+_LOG_SCHEMA = StructType(
+    [StructField(_BATCH, DateType()), StructField("records", LongType()), StructField("content", LongType())]
+)
 
 
 def merge_daily_batches(
     store: TableStore, name: str, table: str, records: DataFrame, batch: F.Column | None = None
 ) -> DataFrame:
-    """Merge the records of every batch not yet merged, and log those batches.
+    """Merge the records of every batch that is new or has changed, and log those batches.
 
     A batch is the UTC delivery date of a record unless ``batch`` says
-    otherwise. Batches listed in the merge log are skipped, so re-running a
-    batch changes nothing. All pending batches are merged in one pass: the
-    upsert's order independence makes that equal to merging them one by one
-    in date order. The log is written after the table, so a stop between
-    the two only causes an idempotent re-merge.
+    otherwise. The log keeps the number of records of each batch and a sum of
+    their hashes; a batch is skipped only while both are the same, so records
+    that arrive later on a merged day are merged too. All pending batches are
+    merged in one pass: the upsert's order independence makes that equal to
+    merging them one by one in date order. The log is written after the table,
+    so a stop between the two only causes an idempotent re-merge.
     """
     batch = batch if batch is not None else C.utc_date("received_at")
     dated = records.withColumn(_BATCH, batch)
     log_name = f"{name}/_merged_batches"
     merged_log = store.read(log_name, _LOG_SCHEMA)
-    pending = dated if merged_log is None else dated.join(F.broadcast(merged_log), _BATCH, "left_anti")
-    new_batches = pending.select(_BATCH).distinct()
-    staged_log = store.save(new_batches, f"{log_name}/_staging")
+    content = F.sum(F.pmod(F.xxhash64(*records.columns), F.lit(1 << 31)))
+    delivered = dated.groupBy(_BATCH).agg(F.count("*").alias("records"), content.alias("content"))
+    changed = delivered if merged_log is None else delivered.join(merged_log, delivered.columns, "left_anti")
+    staged_log = store.save(changed, f"{log_name}/_staging")
     n_new = staged_log.count()
     if n_new == 0:
         log.info("no pending batches for %s", name)
         current = read_current(store, name, table)
         return current if current is not None else _empty(store, table)
     log.info("merging %d pending batches into %s", n_new, name)
+    pending = dated.join(staged_log.select(_BATCH), _BATCH, "left_semi")
     result = upsert(store, name, table, pending.drop(_BATCH))
-    store.write(staged_log if merged_log is None else merged_log.unionByName(staged_log), log_name)
+    if merged_log is not None:
+        staged_log = merged_log.join(staged_log.select(_BATCH), _BATCH, "left_anti").unionByName(staged_log)
+    store.write(staged_log, log_name)
     return result
 
 

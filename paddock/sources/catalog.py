@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from paddock.sources.feed import read_feed
+from paddock.sources.feed import read_feed, read_stored
 from paddock.sources.schemas import FEED_TABLES
 
 
@@ -30,12 +30,11 @@ def list_tables(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def table_schema(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """One row per table and column: name, type and 1-based position."""
-    register_feed(spark, feed_dir)
+    """One row per table and column as stored: name, type and 1-based position."""
     rows = []
     for t in FEED_TABLES:
-        for pos, c in enumerate(spark.catalog.listColumns(t), start=1):
-            rows.append((t, c.name, c.dataType, pos))
+        for pos, c in enumerate(read_stored(spark, feed_dir, t).schema, start=1):
+            rows.append((t, c.name, c.dataType.simpleString(), pos))
     schema = StructType(
         [
             StructField("table_name", StringType()),

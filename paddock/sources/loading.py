@@ -14,6 +14,7 @@ explicit all-text schema.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock.sources.feed import read_feed
 from paddock.sources.schemas import FEED_SCHEMAS, partition_column
@@ -58,9 +59,14 @@ def read_jdbc_sliced(
 
 
 def land(store: TableStore, name: str, table: str, rows: DataFrame) -> DataFrame:
-    """Write ``rows`` as a columnar table partitioned by year; return it read back."""
+    """Write ``rows`` as a columnar table in slices by year; return it read back.
+
+    The slice repeats the year, so the year itself is stored as delivered:
+    as a folder name, an empty one would come back as NULL.
+    """
     part = partition_column(table)
-    store.write(rows, name, partition_by=[part] if part else None)
+    sliced = rows.withColumn("_slice", F.col(part)).hint("rebalance", F.col("_slice")) if part else rows
+    store.write(sliced, name, partition_by=["_slice"] if part else None)
     return store.read(name, FEED_SCHEMAS[table])
 
 

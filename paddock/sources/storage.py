@@ -21,11 +21,13 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 log = logging.getLogger(__name__)
 
 _VERSION_PREFIX = "v-"
+_VERSION = "_version"
 
 
 def default_root(spark: SparkSession) -> str:
@@ -38,16 +40,6 @@ def default_root(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/paddock"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder of the session, set under the store root when unset."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    target = f"{default_root(spark)}/_checkpoints"
-    spark.sparkContext.setCheckpointDir(target)
-    return spark.sparkContext.getCheckpointDir()
-
-
 def digest(*parts: Any) -> str:
     """Short stable digest of JSON-serialisable parts."""
     text = json.dumps(parts, sort_keys=True, default=str, ensure_ascii=False)
@@ -75,19 +67,16 @@ class _FileSystem:
         return [s.getPath().getName() for s in self._fs.listStatus(self.path(p))]
 
     def fingerprint(self, files: Sequence[str]) -> list[Any]:
-        """Digest of the file paths plus total size and file count of each folder.
+        """Digest per folder of its files' names, sizes and modification times.
 
-        One content summary per folder, not one status call per file, so a
-        table of hundreds of thousands of files costs a call per partition
-        folder. Added, removed and resized files change it; a file rewritten
-        in place with its size unchanged does not (use ``force_refresh``).
+        One listing per folder, not one call per file. Added, removed and
+        rewritten files change it, also those rewritten at the same size.
         """
-        folders = sorted({f.rsplit("/", 1)[0] for f in files})
-        sizes = []
-        for d in folders:
-            summary = self._fs.getContentSummary(self.path(d))
-            sizes.append((d, int(summary.getLength()), int(summary.getFileCount())))
-        return [digest(*sorted(files)), sizes]
+        found = []
+        for folder in sorted({f.rsplit("/", 1)[0] for f in files}):
+            listed = self._fs.listStatus(self.path(folder))
+            found.append((folder, digest(*sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in listed))))
+        return found
 
 
 class TableStore:
@@ -126,36 +115,40 @@ class TableStore:
     def live_location(self, name: str) -> str:
         return f"{self.location(name)}/live"
 
-    def read_live(self, name: str, schema: StructType | None = None) -> DataFrame | None:
-        """The live partitioned table ``name``, or None before its first commit.
+    def _live_partitions(self, name: str) -> dict[str, str] | None:
+        """Folder of the newest complete version of every partition; None before the first commit."""
+        location = self.live_location(name)
+        versions = sorted(v for v in self._fs.children(location) if v.startswith(f"{_VERSION}="))
+        complete = [f"{location}/{v}" for v in versions if self._fs.exists(f"{location}/{v}/_SUCCESS")]
+        if not complete:
+            return None
+        return {p: f"{version}/{p}" for version in complete for p in self._fs.children(version) if "=" in p}
 
-        Dynamic partition overwrite moves partition folders in only when its
-        job commits (staging folders start with a dot), so a table with no
-        visible partition folder has never committed.
-        """
-        loc = self.live_location(name)
-        if not any(c[0] not in "._" for c in self._fs.children(loc)):
+    def read_live(self, name: str, schema: StructType | None = None) -> DataFrame | None:
+        """The live partitioned table ``name``, or None before its first commit."""
+        partitions = self._live_partitions(name)
+        if not partitions:
             return None
-        if schema is None:
-            return self.spark.read.parquet(loc)
-        return self.spark.read.schema(schema).parquet(loc).select(*schema.fieldNames())
+        reader = self.spark.read.option("basePath", self.live_location(name))
+        if schema is not None:
+            reader = reader.schema(StructType([*schema.fields, StructField(_VERSION, StringType())]))
+        return reader.parquet(*partitions.values()).drop(_VERSION)
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
         """Replace, in the live table ``name``, exactly the partitions ``df`` has rows for.
 
-        Spark's dynamic partition overwrite writes the new partitions to a
-        staging folder and swaps each one in by rename when the job commits;
-        partitions ``df`` lacks are not touched, so the cost of a merge is
-        the size of the partitions it changes, not of the table. A stop
-        between two swaps leaves some partitions new and some old, which the
-        idempotent merges repair by running again.
+        The new partitions are written as a version folder of their own, which
+        readers use once Spark's job commit has marked it complete. Nothing is
+        moved or deleted, so a stop at any moment leaves the table as it was,
+        and the cost of a merge is the size of the partitions it changes.
+        Superseded partitions stay until the operator removes them.
+
+        Rows are gathered by partition first, so the number of files follows
+        the size of the data, not the number of tasks.
         """
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.live_location(name))
-        )
+        version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        gathered = df.hint("rebalance", *[F.col(c) for c in partition_by])
+        gathered.write.partitionBy(*partition_by).parquet(f"{self.live_location(name)}/{_VERSION}={version}")
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
         """The newest complete version of ``name``, or None when nothing is stored.
@@ -178,8 +171,13 @@ class TableStore:
         return self.read(name, schema)
 
     def input_fingerprint(self, df: DataFrame) -> list[Any]:
-        """Fingerprint of the files a plan reads (stale check); see :meth:`_FileSystem.fingerprint`."""
-        return self._fs.fingerprint(df.inputFiles())
+        """Fingerprint of the files a plan reads, those of its subqueries included."""
+        files = set(df.inputFiles())
+        datasets = self.spark.sparkContext._jvm.org.apache.spark.sql.classic.Dataset
+        subqueries = df._jdf.queryExecution().optimizedPlan().subqueriesAll()
+        for i in range(subqueries.size()):
+            files.update(datasets.ofRows(df.sparkSession._jsparkSession, subqueries.apply(i)).inputFiles())
+        return self._fs.fingerprint(sorted(files))
 
 
 def materialize(
@@ -195,7 +193,7 @@ def materialize(
 
     The result is stored under ``name`` plus a digest of ``identity`` (the
     query text or job name), ``params`` and a fingerprint of the files the
-    plan reads (their paths, and size and count per folder). A repeated call with the same values
+    plan reads. A repeated call with the same values
     on unchanged input returns the stored rows; changed values or changed
     input make a new digest and are computed afresh; ``force_refresh``
     recomputes even on a hit. Stored rows carry no order, so ``order_by``

@@ -59,7 +59,8 @@ def record_stream(
     spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Streaming DataFrame of the record files of ``table`` in ``source_dir``."""
-    reader = spark.readStream.schema(FEED_SCHEMAS[table])
+    # Files may arrive long after the date they carry; the default skips those older than a week.
+    reader = spark.readStream.schema(FEED_SCHEMAS[table]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(f"{source_dir.rstrip('/')}/{table}*.parquet")
@@ -488,14 +489,15 @@ def stream_sire_track_condition_stats(spark: SparkSession, feed_dir: str, store:
 
 
 def stream_jockey_course_stats(spark: SparkSession, feed_dir: str, years_range: int = 5, min_races: int = 3,
-                               as_of_year: int = 2025, store: TableStore | None = None,
+                               as_of_year: int | None = None, store: TableStore | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Every jockey's recent statistics, as race and start records stream in.
 
     Each trigger recomputes only the jockeys its records touch (see
-    :func:`run_jockey_stats`). ``as_of_year`` is fixed when the job starts
-    so that refreshes agree.
+    :func:`run_jockey_stats`). ``as_of_year`` (default: the current year)
+    is fixed when the job starts so that refreshes agree.
     """
+    as_of_year = as_of_year or spark.range(1).select(F.year(F.current_date())).first()[0]
     store = store or TableStore(spark)
     base = _base(store, feed_dir, f"jockey_course_stats_{years_range}_{min_races}_{as_of_year}")
     q = run_jockey_stats(spark, feed_dir, store, base, years_range, min_races, as_of_year,

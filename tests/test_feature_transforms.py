@@ -99,10 +99,11 @@ def test_encode_categorical_keeps_source_and_skips_null(spark):
     assert rows == {1: (True, False), 2: (False, False), 3: (False, True), 4: (True, False)}
 
 
-def test_encode_categorical_rejects_colliding_names(spark):
-    df = spark.createDataFrame([(1, "a")], "c_a int, c string")
-    with pytest.raises(ValueError):
-        FE.encode_categorical(df, "c")
+def test_encode_categorical_gives_colliding_names_a_suffix(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "A")], "c_a int, c string")
+    out = FE.encode_categorical(df, "c")
+    assert out.columns == ["c_a", "c", "c_A_2", "c_a_3"]
+    assert [tuple(r)[2:] for r in out.orderBy("c_a").collect()] == [(False, True), (True, False)]
 
 
 # Generated columns: small and large magnitudes, repeats, NULLs and NaNs.
