@@ -132,7 +132,8 @@ class TableStore:
         reader = self.spark.read.option("basePath", self.live_location(name))
         if schema is not None:
             reader = reader.schema(StructType([*schema.fields, StructField(_VERSION, StringType())]))
-        return reader.parquet(*partitions.values()).drop(_VERSION)
+        stored = reader.parquet(*partitions.values()).drop(_VERSION)
+        return stored if schema is None else stored.select(*schema.fieldNames())
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
         """Replace, in the live table ``name``, exactly the partitions ``df`` has rows for.
