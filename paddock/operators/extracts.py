@@ -36,20 +36,25 @@ def in_years(df: DataFrame, start_year: str, end_year: str) -> DataFrame:
     return df.where(F.col("kaisai_nen").between(str(start_year), str(end_year)))
 
 
-def _limited(df: DataFrame, limit: int | None) -> DataFrame:
+def _first_rows(df: DataFrame, order: list[str], limit: int | None, ordered: bool) -> DataFrame:
     # A limit of 0 or None means no limit (Spark's limit(0) would be empty).
+    if limit or ordered:
+        df = df.orderBy(*[F.col(k).asc_nulls_last() for k in order])
     return df.limit(int(limit)) if limit else df
 
 
 def race_base_info(
-    races: DataFrame, start_year: str = "2010", end_year: str = "2023", limit: int | None = None
+    races: DataFrame, start_year: str = "2010", end_year: str = "2023", limit: int | None = None, ordered: bool = True
 ) -> DataFrame:
-    """Races of a year range with the going of the surface they ran on."""
+    """Races of a year range with the going of the surface they ran on.
+
+    Without ``ordered`` the rows come in any order, for callers that store them.
+    """
     out = in_years(races, start_year, end_year).select(
         *RACE_KEY, "kyori", "track_code", "tenko_code",
         C.going().alias("baba_jotai"), "shusso_tosu",
     )
-    return _limited(out.orderBy(*[F.col(k).asc_nulls_last() for k in RACE_KEY]), limit)
+    return _first_rows(out, RACE_KEY, limit, ordered)
 
 
 def race_and_horse_data(
@@ -59,6 +64,7 @@ def race_and_horse_data(
     start_year: str = "2010",
     end_year: str = "2023",
     limit: int | None = None,
+    ordered: bool = True,
 ) -> DataFrame:
     """One wide row per start: race, runner, result and parents.
 
@@ -86,8 +92,7 @@ def race_and_horse_data(
         *RACE_BASE_COLUMNS, *START_COLUMNS_OUT,
         "seinengappi", "chichiuma_id", "chichiuma_name", "hahauma_id", "hahauma_name",
     )
-    order = RACE_KEY + ["wakuban", "umaban", HORSE_ID]
-    return _limited(out.orderBy(*[F.col(k).asc_nulls_last() for k in order]), limit)
+    return _first_rows(out, RACE_KEY + ["wakuban", "umaban", HORSE_ID], limit, ordered)
 
 
 def _history_rows(races: DataFrame, starts: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ never gathered on the Python side.
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -89,34 +90,18 @@ def normalize_standard(df: DataFrame, column: str, out: str | None = None) -> Da
     return df.withColumn(out, F.when(sd != 0, (x - mean) / sd))
 
 
-def _format_edge(v: float) -> str:
-    # Shortest text that shows the edge to at least three decimals.
-    for precision in range(3, 16):
-        text = f"{round(v, precision):.{precision}f}".rstrip("0").rstrip(".")
-        if abs(float(text) - v) < 10 ** -precision or precision == 15:
-            break
-    if "." not in text:
-        text += ".0"
-    return text
-
-
-def _bin_expr(x: Column, edges: Sequence[Column | float], labels: Sequence | None | bool) -> Column:
-    expr = None
-    n = len(edges) - 1
-    for i in range(n):
-        lo = edges[i] if isinstance(edges[i], Column) else F.lit(float(edges[i]))
-        hi = edges[i + 1] if isinstance(edges[i + 1], Column) else F.lit(float(edges[i + 1]))
-        if labels is False:
-            value = F.lit(i)
-        elif labels is None:
-            if isinstance(edges[i], Column):
-                raise ValueError("interval labels need literal edges")
-            value = F.lit(f"({_format_edge(edges[i])}, {_format_edge(edges[i + 1])}]")
-        else:
-            value = F.lit(labels[i])
-        cond = (x > lo) & (x <= hi)
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr
+def interval_labels(edges: Sequence[float]) -> list[str]:
+    """The text ``(lo, hi]`` of every bin, with as many decimals (at least three) as make all edges differ."""
+    if any(isinstance(e, float) for e in edges):
+        edges = [float(e) for e in edges]
+
+    def shown(edge: float, decimals: int) -> float:
+        # Below 1, zeros after the point do not count as decimals.
+        zeros = -math.floor(math.log10(abs(edge))) - 1 if 0 < abs(edge) < 1 else 0
+        return round(edge, decimals + zeros) if math.isfinite(edge) else edge
+
+    texts = next(t for d in range(3, 20) if len(set(t := [shown(e, d) for e in edges])) == len(edges) or d == 19)
+    return [f"({lo}, {hi}]" for lo, hi in zip(texts, texts[1:])]
 
 
 def bin_by_edges(
@@ -140,7 +125,13 @@ def bin_by_edges(
         if len(set(labels)) != len(labels):
             raise ValueError("labels must be unique")
     out = out or f"{column}_bin"
-    return df.withColumn(out, _bin_expr(_clean(column), list(edges), labels))
+    if labels is None:
+        labels = interval_labels(edges)
+    x, found = _clean(column), F.lit(None)
+    for i in reversed(range(len(edges) - 1)):
+        inside = (x > F.lit(float(edges[i]))) & (x <= F.lit(float(edges[i + 1])))
+        found = F.when(inside, F.lit(i if labels is False else labels[i])).otherwise(found)
+    return df.withColumn(out, found)
 
 
 _EDGES = "__bin_edges"
@@ -154,14 +145,13 @@ def bin_equal_width(
     Edges run evenly from the minimum to the maximum and the first is lowered
     by 0.1% of the range so the minimum falls in bin 0; when min = max both
     ends first move out by 0.1% of the value (0.001 at zero). The edges are
-    computed once, by one scalar subquery inside the plan, never on the driver.
+    computed once, by one scalar subquery inside the plan. ``labels`` are as in
+    :func:`bin_by_edges`; showing the intervals (``None``) reads the edges first.
     """
     if bins < 1:
         raise ValueError("bins must be at least 1")
     if labels not in (None, False) and len(labels) != bins:
         raise ValueError("labels must be one per bin")
-    if labels is None:
-        raise ValueError("interval labels need literal edges; use bin_by_edges")
     x = _clean(column)
     stats = df.agg(F.min(x).alias("mn"), F.max(x).alias("mx"))
     mn, mx = F.col("mn"), F.col("mx")
@@ -181,11 +171,13 @@ def bin_equal_width(
     # constant one was already widened on both sides.
     first = F.when(F.col("same"), lo).otherwise(lo - (hi - lo) * F.lit(0.001))
     inner = [lo + F.lit(float(i)) * step for i in range(1, bins)]
-    # One scalar subquery yields all edges; the three references below are
-    # the same subquery, which Spark runs once and reuses.
+    limits = ends.select(F.array(first, *inner, hi).alias("edges"))
+    if labels is None:
+        found = limits.first()["edges"]
+        labels = [""] * bins if found[0] is None else interval_labels(found)
     # One scalar subquery yields all edges, attached as a column once so the
     # bin expression below reads a plain column.
-    staged = df.withColumn(_EDGES, ends.select(F.array(first, *inner, hi)).scalar())
+    staged = df.withColumn(_EDGES, limits.scalar())
     edges = F.col(_EDGES)
     # Edges never decrease, so the right-closed bin holding x is the number
     # of edges below x, less one.

@@ -64,37 +64,34 @@ def _sum_winner_odds_or_null() -> Column:
     return F.when(F.col("_winners_with_odds") > 0, F.col("_win_odds_tenths"))
 
 
-def jockey_course_stats(
-    races: DataFrame,
-    starts: DataFrame,
-    jockey_code: str | None = None,
-    years_range: int = 5,
-    min_races: int = 3,
-    as_of_year: int | None = None,
+def jockey_counts(
+    races: DataFrame, starts: DataFrame, years_range: int = 5, as_of_year: int | None = None
 ) -> DataFrame:
-    """Recent win rate, top-3 rate, ROI and grade by course, surface and distance band.
+    """Sums over recent valid finishes per jockey, course, surface and distance band.
 
-    ``jockey_code=None`` computes every jockey in one job. Races from
-    ``as_of_year - years_range`` on count (the year as an integer);
-    ``as_of_year`` defaults to the current year. Groups with fewer than
-    ``min_races`` valid finishes are dropped. Sorted by ROI descending.
+    Races from ``as_of_year - years_range`` on count; ``as_of_year`` defaults
+    to the current year. Sums of separate sets of starts add up.
     """
-    year_floor = (
-        (F.year(F.current_date()) if as_of_year is None else F.lit(int(as_of_year))) - F.lit(int(years_range))
-    )
-    recent = C.digits_int("kaisai_nen") >= year_floor
-    s = starts.where(recent)
-    if jockey_code is not None:
-        s = s.where(F.col("kishu_code") == jockey_code)
+    this_year = F.year(F.current_date()) if as_of_year is None else F.lit(int(as_of_year))
+    first_year = this_year - F.lit(int(years_range))
+    # Years have four digits; compared as text they also prune the scan.
+    recent = (F.col("kaisai_nen") >= first_year.cast("string")) & (C.digits_int("kaisai_nen") >= first_year)
     r = races.where(recent).select(
         *RACE_KEY,
         C.track_type().alias("track_type"),
         C.distance_band().alias("distance_category"),
     )
-    joined = _valid_starts(s).join(r, RACE_KEY, "inner")
-    g = joined.groupBy(*JOCKEY_GROUP).agg(*_winner_aggs()).where(F.col("total_races") >= int(min_races))
-    win_odds = _sum_winner_odds_or_null()
-    m = _win_measures(F.col("total_races"), F.col("wins"), win_odds, F.col("_winners_with_odds"))
+    joined = _valid_starts(starts.where(recent)).join(r, RACE_KEY, "inner")
+    return joined.groupBy(*JOCKEY_GROUP).agg(*_winner_aggs())
+
+
+def jockey_rates(counts: DataFrame, min_races: int = 3) -> DataFrame:
+    """Rates, ROI and grade from :func:`jockey_counts`, sorted by ROI descending.
+
+    Groups with fewer than ``min_races`` valid finishes, or none, are dropped.
+    """
+    g = counts.where(F.col("total_races") >= max(int(min_races), 1))
+    m = _win_measures(F.col("total_races"), F.col("wins"), _sum_winner_odds_or_null(), F.col("_winners_with_odds"))
     out = g.select(
         *JOCKEY_GROUP,
         "total_races",
@@ -108,27 +105,35 @@ def jockey_course_stats(
     return out.orderBy(F.col("roi").desc_nulls_first(), *[F.col(c).asc_nulls_last() for c in JOCKEY_GROUP])
 
 
-def sire_track_condition_stats(
+def jockey_course_stats(
     races: DataFrame,
     starts: DataFrame,
-    horses: DataFrame,
-    sire_id: str | None = None,
-    min_horses: int = 3,
-    min_races: int = 10,
+    jockey_code: str | None = None,
+    years_range: int = 5,
+    min_races: int = 3,
+    as_of_year: int | None = None,
 ) -> DataFrame:
-    """Offspring count, win rate, popularity, ROI and grade by sire, surface and going.
+    """Recent win rate, top-3 rate, ROI and grade by course, surface and distance band.
+
+    ``jockey_code=None`` computes every jockey in one job.
+    """
+    if jockey_code is not None:
+        starts = starts.where(F.col("kishu_code") == jockey_code)
+    return jockey_rates(jockey_counts(races, starts, years_range, as_of_year), min_races)
+
+
+def sire_counts(races: DataFrame, starts: DataFrame, horses: DataFrame) -> DataFrame:
+    """Sums over valid finishes per sire, surface, going and horse.
 
     Groups are the sire id (NULL is a group), the sire's trimmed name (two
-    spellings make two groups), the surface and the going label. Both
-    thresholds apply per group. An empty ``sire_id`` means all sires.
+    spellings make two groups), the surface and the going label. Sums of
+    separate sets of starts add up.
     """
     h = horses.select(
         HORSE_ID,
         F.col("ketto_joho_01a").alias("sire_id"),
         C.trim_spaces("ketto_joho_01b").alias("sire_name"),
     )
-    if sire_id:
-        h = h.where(F.col("sire_id") == sire_id)
     r = races.select(
         *RACE_KEY,
         C.track_type().alias("track_type"),
@@ -136,30 +141,54 @@ def sire_track_condition_stats(
     )
     joined = _valid_starts(starts).withColumn("_popularity", C.digits_long("tansho_ninkijun"))
     joined = joined.join(r, RACE_KEY, "inner").join(h, HORSE_ID, "inner")
+    return joined.groupBy(*SIRE_GROUP, HORSE_ID).agg(
+        *_winner_aggs(),
+        F.sum(F.coalesce("_popularity", F.lit(0))).alias("_popularity_sum"),
+        F.count("_popularity").alias("_popularity_n"),
+    )
+
+
+def sire_rates(counts: DataFrame, min_horses: int = 3, min_races: int = 10) -> DataFrame:
+    """Rates, popularity, ROI and grade from :func:`sire_counts`, sorted by ROI descending."""
+    sums = [c for c in counts.columns if c not in (*SIRE_GROUP, HORSE_ID, "epoch")]
     g = (
-        joined.groupBy(*SIRE_GROUP)
-        .agg(
-            F.count_distinct(F.col(HORSE_ID)).alias("horses_count"),
-            *_winner_aggs(),
-            F.sum("_popularity").alias("_popularity_sum"),
-            F.count("_popularity").alias("_popularity_n"),
-        )
+        counts.where(F.col("total_races") > 0)
+        .groupBy(*SIRE_GROUP)
+        .agg(F.count(F.lit(1)).alias("horses_count"), *[F.sum(c).alias(c) for c in sums])
         .where((F.col("horses_count") >= int(min_horses)) & (F.col("total_races") >= int(min_races)))
     )
     m = _win_measures(F.col("total_races"), F.col("wins"), _sum_winner_odds_or_null(), F.col("_winners_with_odds"))
+    popularity = F.when(F.col("_popularity_n") > 0, F.col("_popularity_sum"))
     out = g.select(
         *SIRE_GROUP,
         "horses_count",
         "total_races",
         "wins",
         m["win_rate"].alias("win_rate"),
-        C.exact_ratio(F.col("_popularity_sum"), F.col("_popularity_n")).alias("avg_popularity"),
+        C.exact_ratio(popularity, F.col("_popularity_n")).alias("avg_popularity"),
         m["avg_win_odds"].alias("avg_win_odds"),
         C.exact_ratio(F.col("_win_odds_tenths") * F.lit(10), F.col("total_races")).alias("roi"),
     ).withColumn("roi_rank", codes.roi_grade(F.col("roi")))
     return out.orderBy(F.col("roi").desc_nulls_first(), *[F.col(c).asc_nulls_last() for c in SIRE_GROUP])
 
 
+def sire_track_condition_stats(
+    races: DataFrame,
+    starts: DataFrame,
+    horses: DataFrame,
+    sire_id: str | None = None,
+    min_horses: int = 3,
+    min_races: int = 10,
+) -> DataFrame:
+    """Offspring count, win rate, popularity, ROI and grade by sire, surface and going.
+
+    Both thresholds apply per group. An empty ``sire_id`` means all sires.
+    """
+    if sire_id:
+        horses = horses.where(F.col("ketto_joho_01a") == sire_id)
+    return sire_rates(sire_counts(races, starts, horses), min_horses, min_races)
+
+
 def connection_win_roi(starts: DataFrame, key: str) -> DataFrame:
     """Win rate and ROI per owner, trainer or other start attribute ``key``.
 

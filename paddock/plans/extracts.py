@@ -38,7 +38,7 @@ def race_base_info(
     return materialize(
         store or TableStore(spark),
         "race_base_info",
-        lambda: X.race_base_info(feed.races, start_year, end_year, limit),
+        lambda: X.race_base_info(feed.races, start_year, end_year, limit, ordered=False),
         params={"start_year": start_year, "end_year": end_year, "limit": limit},
         force_refresh=force_refresh,
         order_by=_asc(RACE_KEY),
@@ -59,7 +59,9 @@ def race_and_horse_data(
     return materialize(
         store or TableStore(spark),
         "race_and_horse_data",
-        lambda: X.race_and_horse_data(feed.races, feed.starts, feed.horses, start_year, end_year, limit),
+        lambda: X.race_and_horse_data(
+            feed.races, feed.starts, feed.horses, start_year, end_year, limit, ordered=False
+        ),
         params={"start_year": start_year, "end_year": end_year, "limit": limit},
         force_refresh=force_refresh,
         order_by=_asc(RACE_KEY + ["wakuban", "umaban", HORSE_ID]),

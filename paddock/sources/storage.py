@@ -4,7 +4,7 @@ A stored name is a folder; every write adds a new *version* folder inside it
 and Spark's job commit marks a complete version with ``_SUCCESS``. Readers
 take the newest complete version, so they never see a half-written table,
 and a write never overwrites a path its own plan is reading. Older versions
-are left in place for the operator to expire.
+stay until :meth:`TableStore.expire` or the operator removes them.
 
 The store's root defaults to the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), falling back to the SQL warehouse.
@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 
 _VERSION_PREFIX = "v-"
 _VERSION = "_version"
+#: Newest versions that :meth:`TableStore.expire` leaves for readers still at work.
+KEPT_VERSIONS = 10
 
 
 def default_root(spark: SparkSession) -> str:
@@ -66,6 +68,9 @@ class _FileSystem:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(self.path(p))]
 
+    def delete(self, p: str) -> None:
+        self._fs.delete(self.path(p), True)
+
     def fingerprint(self, files: Sequence[str]) -> list[Any]:
         """Digest per folder of its files' names, sizes and modification times.
 
@@ -86,6 +91,7 @@ class TableStore:
         self.spark = spark
         self.root = (root or default_root(spark)).rstrip("/")
         self._fs = _FileSystem(spark, self.root)
+        self._written: dict[str, list[str]] = {}
 
     def location(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -97,8 +103,10 @@ class TableStore:
         return [f"{loc}/{v}" for v in names if self._fs.exists(f"{loc}/{v}/_SUCCESS")]
 
     def latest_version(self, name: str) -> str | None:
-        versions = self.committed_versions(name)
-        return versions[-1] if versions else None
+        """The newest complete version of ``name``; older ones are not looked at."""
+        loc = self.location(name)
+        names = sorted((v for v in self._fs.children(loc) if v.startswith(_VERSION_PREFIX)), reverse=True)
+        return next((f"{loc}/{v}" for v in names if self._fs.exists(f"{loc}/{v}/_SUCCESS")), None)
 
     def exists(self, name: str) -> bool:
         return self.latest_version(name) is not None
@@ -110,8 +118,23 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(version)
+        self._written.setdefault(name, []).append(version)
         return version
 
+    def expire(self, name: str, keep: int = KEPT_VERSIONS) -> None:
+        """Delete versions of ``name`` that this store object wrote and later ones replaced.
+
+        The newest ``keep`` of them stay, and so does every version that still
+        holds a live partition. Versions of earlier runs are left alone.
+        """
+        written = self._written.get(name, [])
+        if len(written) <= keep:
+            return
+        in_use = {p.rsplit("/", 1)[0] for p in (self._live_partitions(name) or {}).values()}
+        for version in [v for v in written[:-keep] if v not in in_use]:
+            self._fs.delete(version)
+            written.remove(version)
+
     def live_location(self, name: str) -> str:
         return f"{self.location(name)}/live"
 
@@ -147,9 +170,10 @@ class TableStore:
         Rows are gathered by partition first, so the number of files follows
         the size of the data, not the number of tasks.
         """
-        version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        version = f"{self.live_location(name)}/{_VERSION}={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         gathered = df.hint("rebalance", *[F.col(c) for c in partition_by])
-        gathered.write.partitionBy(*partition_by).parquet(f"{self.live_location(name)}/{_VERSION}={version}")
+        gathered.write.partitionBy(*partition_by).parquet(version)
+        self._written.setdefault(name, []).append(version)
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
         """The newest complete version of ``name``, or None when nothing is stored.

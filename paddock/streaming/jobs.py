@@ -16,15 +16,10 @@ the last committed micro-batch.
   every superseded row and adds the group of its replacement, and adds the
   summed changes to the stored counts. The work per batch is the batch and
   the year partitions it touches, not the history.
-* **Jockey statistics** recompute only the jockeys a micro-batch touches:
-  those of the start versions it replaces or adds, and those of every
-  current start of a race it changes. Their rows are swapped into the
-  stored result; other jockeys are not read again.
-* **Sire statistics** likewise recompute only the sires a micro-batch
-  touches: the old and new sire of every horse record it changes, and the
-  sires of the horses of the starts and races it changes, each from its own
-  horses and their starts. A superseded version stops counting, and a race
-  or horse row arriving after its starts still attaches them.
+* **Jockey and sire statistics** are maintained by change too: the sums over
+  the races a micro-batch touches are taken before and after it, and the
+  stored sums move by the difference. A superseded version stops counting,
+  and a race or horse row arriving after its starts still attaches them.
 * :func:`run_current_aggregate` is the general form for any statistic of
   the current tables: it refreshes the whole aggregate on each trigger.
 * **Format violations** are stateless per record: each micro-batch is
@@ -87,6 +82,7 @@ def run_current_table(
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         upsert(store, name, table, batch)
+        store.expire(name)
 
     return _start(record_stream(spark, source_dir, table, max_files_per_trigger), merge, checkpoint, available_now)
 
@@ -140,6 +136,8 @@ def run_current_aggregate(
         current = {t: read_current(store, f"{base}/{t}", t) for t in tables}
         current = {t: (df if df is not None else spark.createDataFrame([], FEED_SCHEMAS[t])) for t, df in current.items()}
         store.write(compute(current), f"{base}/{result_name}")
+        for name in (result_name, *tables):
+            store.expire(f"{base}/{name}")
 
     stream = _feed_union(spark, source_dir, tables, max_files_per_trigger)
     return _start(stream, on_batch, checkpoint, available_now)
@@ -211,130 +209,103 @@ def run_current_counts(
                 )
             store.write(merged.withColumn("epoch", F.lit(epoch_id).cast("bigint")), counts_name)
         upsert(store, table_name, table, rows)
+        for name in (counts_name, table_name):
+            store.expire(name)
 
     return _start(record_stream(spark, source_dir, table, max_files_per_trigger), on_batch, checkpoint, available_now)
 
 
-def _in_years(stored: DataFrame | None, years: list[str]) -> DataFrame | None:
-    return None if stored is None else stored.where(F.col("kaisai_nen").isin(years))
-
-
-def _null_safe(left: DataFrame, right: DataFrame, column: str, how: str) -> DataFrame:
-    return left.join(right, left[column].eqNullSafe(right[column]), how)
+def _race_changes(rows: dict[str, DataFrame], stored: dict[str, DataFrame]):
+    """Race keys that a batch touches, and their races and starts before and after it."""
+    touched = rows["jvd_ra"].select(*RACE_KEY).union(rows["jvd_se"].select(*RACE_KEY)).distinct()
+    # Calendar years of one batch: a handful of values.
+    years = [r[0] for r in touched.select("kaisai_nen").distinct().collect()]
+    before = {
+        t: stored[t].where(F.col("kaisai_nen").isin(years)).join(touched, RACE_KEY, "left_semi").select(*stored[t].columns)
+        for t in ("jvd_ra", "jvd_se")
+    }
+    after = {t: current_table(before[t].unionByName(rows[t]), t) for t in before}
+    return touched, before, after
 
 
-def _run_touched(
+def _run_joined_counts(
     spark: SparkSession,
     source_dir: str,
     store: TableStore,
     base: str,
     tables: Sequence[str],
-    key: str,
-    touched_keys: Callable[[dict[str, DataFrame], Callable[[str], DataFrame | None]], DataFrame],
-    recompute: Callable[[dict[str, DataFrame], DataFrame], DataFrame],
+    keys: Sequence[str],
+    changes: Callable[[dict[str, DataFrame], dict[str, DataFrame]], tuple[list[DataFrame], list[DataFrame]]],
     checkpoint: str,
     available_now: bool,
     max_files_per_trigger: int | None,
 ) -> StreamingQuery:
-    """Maintain statistics grouped under ``key``, recomputing only the keys a batch touches.
-
-    ``touched_keys(rows, current)`` gives the ``key`` values a micro-batch
-    touches, from its rows per table and the stored current tables before
-    the merge. That set is stored for the epoch, the current tables are
-    merged, and ``recompute(current, touched)`` gives the fresh rows of the
-    touched keys, which replace theirs in the stored result. A replayed epoch
-    reuses its stored set, and the recompute depends only on the current
-    tables, so a replay gives the same result.
-    """
-    result_name = f"{base}/result"
+    """Maintain sums per group ``keys`` over joined current tables by what each micro-batch changes.
 
-    def current(t: str) -> DataFrame | None:
-        return read_current(store, f"{base}/{t}", t)
+    ``changes(rows, stored)`` takes a micro-batch's rows per table and the
+    stored current tables, and gives the sums to subtract and those to add.
+    As in :func:`run_current_counts`, the sums (``base/counts``) carry their
+    epoch and are stored before the tables are merged, so a replay counts
+    nothing twice, and groups that fall to 0 stay stored.
+    """
+    counts_name = f"{base}/counts"
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        touched_name = f"{base}/_touched/{epoch_id}"
         batch.persist()
         try:
             rows = {t: batch.where(F.col("feed") == t).select(f"{t}.*") for t in tables}
-            if store.read(touched_name) is None:
-                store.write(touched_keys(rows, current).distinct(), touched_name)
+            counts = store.read(counts_name)
+            applied = None if counts is None else counts.agg(F.max("epoch")).first()[0]
+            if applied is None or applied < epoch_id:
+                current = {t: read_current(store, f"{base}/{t}", t) for t in tables}
+                stored = {t: spark.createDataFrame([], FEED_SCHEMAS[t]) if df is None else df for t, df in current.items()}
+                minus, plus = changes(rows, stored)
+                sums = [c for c in plus[0].columns if c not in keys]
+                total = plus[0] if counts is None else counts.drop("epoch").unionByName(plus[0])
+                for part in plus[1:]:
+                    total = total.unionByName(part)
+                for part in minus:
+                    total = total.unionByName(part.select(*keys, *[(-F.col(c)).alias(c) for c in sums]))
+                total = total.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+                store.write(total.withColumn("epoch", F.lit(epoch_id).cast("bigint")), counts_name)
+                store.expire(counts_name)
             for t in tables:
                 if not rows[t].isEmpty():
                     upsert(store, f"{base}/{t}", t, rows[t])
+                    store.expire(f"{base}/{t}")
         finally:
             batch.unpersist()
-        result = store.read(result_name)
-        applied = None if result is None else result.agg(F.max("epoch")).first()[0]
-        if applied is not None and applied >= epoch_id:
-            return
-        cur = {t: current(t) for t in tables}
-        if any(df is None for df in cur.values()):
-            return
-        touched = store.read(touched_name)
-        fresh = recompute(cur, touched)
-        if result is not None:
-            fresh = fresh.unionByName(_null_safe(result.drop("epoch"), touched, key, "left_anti"))
-        store.write(fresh.withColumn("epoch", F.lit(epoch_id).cast("bigint")), result_name)
 
     stream = _feed_union(spark, source_dir, list(tables), max_files_per_trigger)
     return _start(stream, on_batch, checkpoint, available_now)
 
 
-def _batch_years(rows: dict[str, DataFrame]) -> list[str]:
-    # Calendar years of one batch: a handful of values.
-    years = rows["jvd_ra"].select("kaisai_nen").union(rows["jvd_se"].select("kaisai_nen")).distinct()
-    return [r[0] for r in years.collect()]
-
-
-def _changed_starts_and_races(rows, current, years):
-    """(start versions added, start versions replaced or None, races added or changed)."""
-    new_starts, old_starts = _changes(
-        current_table(rows["jvd_se"], "jvd_se"), _in_years(current("jvd_se"), years), "jvd_se"
-    )
-    changed_races, _ = _changes(current_table(rows["jvd_ra"], "jvd_ra"), _in_years(current("jvd_ra"), years), "jvd_ra")
-    return new_starts, old_starts, changed_races
-
-
-def run_jockey_stats(
+def run_jockey_counts(
     spark: SparkSession,
     source_dir: str,
     store: TableStore,
     base: str,
     years_range: int,
-    min_races: int,
     as_of_year: int,
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Maintain every jockey's recent statistics, recomputing only the jockeys a batch touches.
+    """Maintain the sums behind every jockey's recent statistics.
 
-    A micro-batch touches the jockeys of every start version it replaces or
-    adds, and the jockeys of all current starts of every race whose record it
-    changes (a new distance or surface moves those starts to other groups).
+    A micro-batch changes only the starts of the races it touches; their sums
+    before the batch are subtracted and those after it added.
     """
 
-    def touched_keys(rows, current):
-        years = _batch_years(rows)
-        new_starts, old_starts, changed_races = _changed_starts_and_races(rows, current, years)
-        jockeys = new_starts.select("kishu_code")
-        if old_starts is not None:
-            jockeys = jockeys.union(old_starts.select("kishu_code"))
-        stored_starts = _in_years(current("jvd_se"), years)
-        if stored_starts is not None:
-            in_changed = stored_starts.join(changed_races.select(*RACE_KEY), RACE_KEY, "left_semi")
-            jockeys = jockeys.union(in_changed.select("kishu_code"))
-        return jockeys
-
-    def recompute(cur, touched):
-        starts = _null_safe(cur["jvd_se"], touched, "kishu_code", "left_semi")
-        return P.jockey_course_stats(cur["jvd_ra"], starts, None, years_range, min_races, as_of_year)
+    def changes(rows, stored):
+        _, before, after = _race_changes(rows, stored)
+        return tuple([P.jockey_counts(x["jvd_ra"], x["jvd_se"], years_range, as_of_year)] for x in (before, after))
 
-    return _run_touched(spark, source_dir, store, base, ("jvd_ra", "jvd_se"), "kishu_code", touched_keys,
-                        recompute, checkpoint, available_now, max_files_per_trigger)
+    return _run_joined_counts(spark, source_dir, store, base, ("jvd_ra", "jvd_se"), P.JOCKEY_GROUP, changes,
+                              checkpoint, available_now, max_files_per_trigger)
 
 
-def run_sire_stats(
+def run_sire_counts(
     spark: SparkSession,
     source_dir: str,
     store: TableStore,
@@ -343,43 +314,27 @@ def run_sire_stats(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Maintain sire statistics by surface and going, recomputing only the sires a batch touches.
+    """Maintain the sums behind the sire statistics, one row per group and horse.
 
-    A micro-batch touches the old and new sire of every horse record it
-    changes, and the sires (per the stored horse register) of the horses of
-    every start version it replaces or adds and of every current start of a
-    race it changes. A touched sire is recomputed from its own horses and
-    their starts only.
+    A micro-batch changes the starts of the races it touches, and the other
+    starts of horses that are new or get another sire. A sire with many
+    horses costs no more than the horses that change.
     """
-    sire = F.col("ketto_joho_01a").alias("sire_id")
-
-    def touched_keys(rows, current):
-        years = _batch_years(rows)
-        new_starts, old_starts, changed_races = _changed_starts_and_races(rows, current, years)
-        horse_ids = new_starts.select(HORSE_ID)
-        if old_starts is not None:
-            horse_ids = horse_ids.union(old_starts.select(HORSE_ID))
-        stored_starts = _in_years(current("jvd_se"), years)
-        if stored_starts is not None:
-            in_changed = stored_starts.join(changed_races.select(*RACE_KEY), RACE_KEY, "left_semi")
-            horse_ids = horse_ids.union(in_changed.select(HORSE_ID))
-        stored_horses = current("jvd_um")
-        new_horses, old_horses = _changes(current_table(rows["jvd_um"], "jvd_um"), stored_horses, "jvd_um")
-        sires = new_horses.select(sire)
-        if old_horses is not None:
-            sires = sires.union(old_horses.select(sire))
-        if stored_horses is not None:
-            sires = sires.union(stored_horses.join(horse_ids.distinct(), HORSE_ID, "left_semi").select(sire))
-        return sires
-
-    def recompute(cur, touched):
-        horses = cur["jvd_um"].join(touched, cur["jvd_um"]["ketto_joho_01a"].eqNullSafe(touched["sire_id"]),
-                                    "left_semi")
-        starts = cur["jvd_se"].join(horses.select(HORSE_ID), HORSE_ID, "left_semi")
-        return P.sire_track_condition_stats(cur["jvd_ra"], starts, horses)
-
-    return _run_touched(spark, source_dir, store, base, ("jvd_ra", "jvd_se", "jvd_um"), "sire_id", touched_keys,
-                        recompute, checkpoint, available_now, max_files_per_trigger)
+    parents = [HORSE_ID, "ketto_joho_01a", "ketto_joho_01b"]
+
+    def changes(rows, stored):
+        touched, before, after = _race_changes(rows, stored)
+        old = stored["jvd_um"]
+        new = current_table(old.unionByName(rows["jvd_um"]), "jvd_um")
+        moved = new.select(*parents).subtract(old.select(*parents)).select(HORSE_ID)
+        others = stored["jvd_se"].join(touched, RACE_KEY, "left_anti").join(moved, HORSE_ID, "left_semi")
+        return tuple(
+            [P.sire_counts(x["jvd_ra"], x["jvd_se"], horses), P.sire_counts(stored["jvd_ra"], others, horses)]
+            for x, horses in ((before, old), (after, new))
+        )
+
+    return _run_joined_counts(spark, source_dir, store, base, ("jvd_ra", "jvd_se", "jvd_um"), [*P.SIRE_GROUP, HORSE_ID],
+                              changes, checkpoint, available_now, max_files_per_trigger)
 
 
 def run_format_violations(
@@ -469,23 +424,16 @@ def stream_races_by_course(spark: SparkSession, feed_dir: str, start_year: str =
 
 def stream_sire_track_condition_stats(spark: SparkSession, feed_dir: str, store: TableStore | None = None,
                                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Sire performance by surface and going, as race, start and horse records stream in.
-
-    Each trigger recomputes only the sires its records touch (see
-    :func:`run_sire_stats`).
-    """
+    """Sire performance by surface and going, as race, start and horse records stream in."""
     store = store or TableStore(spark)
-    base = _base(store, feed_dir, "sire_track_condition_stats")
-    q = run_sire_stats(spark, feed_dir, store, base, f"{store.location(base)}/_checkpoint",
-                       max_files_per_trigger=max_files_per_trigger)
+    base = _base(store, feed_dir, "sire_counts")
+    q = run_sire_counts(spark, feed_dir, store, base, f"{store.location(base)}/_checkpoint",
+                        max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
-    result = store.read(f"{base}/result")
-    if result is None:
-        empty = {t: spark.createDataFrame([], FEED_SCHEMAS[t]) for t in ("jvd_ra", "jvd_se", "jvd_um")}
-        return P.sire_track_condition_stats(empty["jvd_ra"], empty["jvd_se"], empty["jvd_um"])
-    return result.drop("epoch").orderBy(
-        F.col("roi").desc_nulls_first(), *[F.col(c).asc_nulls_last() for c in P.SIRE_GROUP]
-    )
+    counts = store.read(f"{base}/counts")
+    if counts is None:
+        counts = P.sire_counts(*[spark.createDataFrame([], FEED_SCHEMAS[t]) for t in ("jvd_ra", "jvd_se", "jvd_um")])
+    return P.sire_rates(counts)
 
 
 def stream_jockey_course_stats(spark: SparkSession, feed_dir: str, years_range: int = 5, min_races: int = 3,
@@ -493,24 +441,19 @@ def stream_jockey_course_stats(spark: SparkSession, feed_dir: str, years_range:
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Every jockey's recent statistics, as race and start records stream in.
 
-    Each trigger recomputes only the jockeys its records touch (see
-    :func:`run_jockey_stats`). ``as_of_year`` (default: the current year)
-    is fixed when the job starts so that refreshes agree.
+    ``as_of_year`` (default: the current year) is fixed when the job starts so
+    that refreshes agree.
     """
     as_of_year = as_of_year or spark.range(1).select(F.year(F.current_date())).first()[0]
     store = store or TableStore(spark)
-    base = _base(store, feed_dir, f"jockey_course_stats_{years_range}_{min_races}_{as_of_year}")
-    q = run_jockey_stats(spark, feed_dir, store, base, years_range, min_races, as_of_year,
-                         f"{store.location(base)}/_checkpoint", max_files_per_trigger=max_files_per_trigger)
+    base = _base(store, feed_dir, f"jockey_counts_{years_range}_{as_of_year}")
+    q = run_jockey_counts(spark, feed_dir, store, base, years_range, as_of_year, f"{store.location(base)}/_checkpoint",
+                          max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
-    result = store.read(f"{base}/result")
-    if result is None:
-        empty = spark.createDataFrame([], FEED_SCHEMAS["jvd_ra"])
-        return P.jockey_course_stats(empty, spark.createDataFrame([], FEED_SCHEMAS["jvd_se"]), None,
-                                     years_range, min_races, as_of_year)
-    return result.drop("epoch").orderBy(
-        F.col("roi").desc_nulls_first(), *[F.col(c).asc_nulls_last() for c in P.JOCKEY_GROUP]
-    )
+    counts = store.read(f"{base}/counts")
+    if counts is None:
+        counts = P.jockey_counts(*[spark.createDataFrame([], FEED_SCHEMAS[t]) for t in ("jvd_ra", "jvd_se")])
+    return P.jockey_rates(counts, min_races)
 
 
 def stream_feed_format_violations(spark: SparkSession, feed_dir: str, store: TableStore | None = None) -> DataFrame:
