@@ -1,9 +1,10 @@
 """Find secrets in texts: known forms by pattern, random strings by character models.
 
 Two Markov models over characters, one of random strings and one of ordinary
-identifiers, are trained from labelled samples. A string whose log-likelihood
-ratio per character is above a threshold, calibrated on the ordinary samples,
-counts as a secret.
+identifiers, are trained from samples. A string whose log-likelihood ratio per
+character is above a threshold, set between the scores of random and of
+ordinary strings, counts as a secret. Keys among the ordinary samples are
+recognized and left out of both the model and the threshold.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 #: Strings that the character models judge.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Words and numbers side by side; a random string seldom has this form.
+PLAIN = re.compile(r"(?:[A-Za-z]*[0-9]*(?:[+/_=-]|$))*")
+#: Share of random strings that may score below the limit of ordinary ones.
+MISSED = 0.001
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "random")
 MIN_ASSIGNED = 12
@@ -75,16 +80,24 @@ class RandomnessModel:
     threshold: float
 
     @classmethod
-    def train(cls, secrets: Iterable[str], ordinary: Iterable[str], margin: float = 0.15) -> RandomnessModel:
-        """Fit both models; no ordinary sample lies within margin of the threshold.
+    def train(cls, secrets: Iterable[str], ordinary: Iterable[str], passes: int = 10) -> RandomnessModel:
+        """Fit both models and set the threshold between the scores of their strings.
 
-        At least one in a thousand of the ordinary samples may be mislabelled
-        secrets, so the threshold is set above the rest of them.
+        The ordinary samples may hold any number of unknown keys. The first
+        model of ordinary strings learns only from words and numbers; each
+        further one from all samples that don't score like random strings.
         """
-        ordinary = list(ordinary)
-        model = cls(transitions(secrets) - transitions(ordinary), 0.0)
-        scores = [model.score(s) for s in ordinary if len(s) >= 16]
-        model.threshold = max(0.0, float(np.quantile(scores, 0.999))) + margin if scores else margin
+        secrets, ordinary = list(secrets), list(ordinary)
+        of_secrets, kept = transitions(secrets), [s for s in ordinary if PLAIN.fullmatch(s)]
+        for _ in range(passes):
+            model = cls(of_secrets - transitions(kept), 0.0)
+            limit = float(np.quantile([model.score(s) for s in secrets], MISSED))
+            scores = {s: model.score(s) for s in ordinary}
+            before, kept = kept, [s for s in ordinary if scores[s] < limit]
+            if kept == before:
+                break
+        highest = max([0.0, *(scores[s] for s in kept if len(s) >= 16)])
+        model.threshold = (min(highest, limit) + limit) / 2
         return model
 
     def score(self, text: str) -> float:
@@ -115,7 +128,7 @@ def labelled_samples(docs: DataFrame, text: str = "text", max_documents: int = 4
 
     Values caught by the patterns are labelled secret, joined by random
     strings over the usual key alphabets; all other runs of eight or more
-    identifier characters are ordinary. At most max_documents texts of up to
+    identifier characters count as ordinary, though some may be keys of unknown form. At most max_documents texts of up to
     100,000 characters are read, one partition at a time.
     """
     texts = docs.select(column(text).alias("text")).where("length(text) between 1 and 100000")

@@ -183,6 +183,17 @@ def test_secrets_are_found_and_redacted(spark):
     assert clean[2] is None and clean[3] == "" and clean[4] == prose(50, 2)
 
 
+def test_unknown_keys_in_the_sample_hide_no_others(spark):
+    # Made-up keys of no known form, and made-up identifiers.
+    draw = random.Random(4)
+    keys = ["k7" + "".join(draw.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789", k=20)) for _ in range(900)]
+    names = [f"{draw.choice(WORDS)}_{draw.randint(1, 99)}_{draw.choice(WORDS)}-{draw.choice(WORDS)}{i}" for i in range(900)]
+    rows = [(f"{prose(20, i)} {keys[i]} {names[i]}",) for i in range(400)]
+    model = secret_scan.RandomnessModel.train(*secret_scan.labelled_samples(spark.createDataFrame(rows, "text string")))
+    assert sum(map(model.is_secret, keys[400:])) >= 495
+    assert sum(map(model.is_secret, names[400:])) <= 5
+
+
 def test_license_notices_are_found(docs, spark):
     model = license_scan.train(docs)
     rows = [(1, prose(30, 1) + "\nReleased under the MIT License."), (2, None), (3, ""), (4, "The river under the license of light.")]
