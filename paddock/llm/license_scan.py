@@ -1,20 +1,22 @@
-"""Find licence notices in documents with a trained paragraph classifier, in DataFrame functions only.
+"""Find licence notices in documents with a trained classifier, in DataFrame functions only.
 
-The words and word pairs of every paragraph go, hashed, through a logistic regression over
-licence families and a class of ordinary text. A prediction counts when it is
-more certain than nearly all ordinary paragraphs and when the paragraph holds
-most of a notice of that family.
+Paragraphs are cut into overlapping pieces. Where a piece holds most of the
+words and word pairs of a known notice, the stretch that holds them goes,
+hashed, through a logistic regression over licence families and a class of
+ordinary text. It counts as a notice of that family when the classifier
+agrees and is more certain than for nearly all ordinary text.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.frames import bounded_sample, column, cut_lineage, with_once
@@ -71,9 +73,13 @@ NOTICES = {
 FAMILIES = sorted(NOTICES)
 #: Hashed n-gram features.
 FEATURES = 1 << 14
-#: Share of a notice's n-grams that a paragraph must hold.
+#: Share of a notice's n-grams that a piece of text must hold.
 CONFIRMED = 0.75
-#: Share of ordinary paragraphs that may look more certain than the threshold.
+#: Words per piece; neighbours share half of them, so every notice lies whole in one piece.
+PIECE = 64
+#: What stands between words.
+BREAKS = r"[\s,;:()\"]+"
+#: Share of ordinary pieces that may look more certain than the threshold.
 FALSE_ALARMS = 0.001
 
 
@@ -84,39 +90,64 @@ def paragraphs(docs: DataFrame, text: str = "text") -> DataFrame:
     return lines.where(F.trim("paragraph") != "")
 
 
+def with_words(frame: DataFrame) -> DataFrame:
+    """Append the words of `paragraph` as `words`."""
+    return with_once(frame, "words", F.split(F.lower(F.rtrim("paragraph")), BREAKS))
+
+
+def pieces(frame: DataFrame) -> DataFrame:
+    """Cut the `words` of every row into overlapping pieces, one row each, that cover all of them."""
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - PIECE // 2), F.lit(PIECE // 2))
+    cut = F.transform(starts, lambda start: F.slice("words", start, PIECE))
+    return frame.select(*[column(c) for c in frame.columns if c != "words"], F.explode(cut).alias("words"))
+
+
 def with_grams(frame: DataFrame) -> DataFrame:
-    """Append hashes of the words and neighbouring word pairs of `paragraph` as `grams`."""
-    words = with_once(frame, "_words", F.split(F.lower(F.rtrim("paragraph")), r"[\s,;:()\"]+"))
-    pairs = F.transform("_words", lambda w, i: F.xxhash64(w, F.get("_words", i + 1)))
-    return words.withColumn("grams", F.concat(F.transform("_words", lambda w: F.xxhash64(w)), pairs)).drop("_words")
+    """Append hashes of the words, then of the neighbouring word pairs, of `words` as `grams`."""
+    pairs = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1)))
+    return with_once(frame, "grams", F.concat(F.transform("words", lambda w: F.xxhash64(w)), pairs))
+
+
+def telling_words(notice: str) -> list[str]:
+    """Words of a notice; a text with none of them can't hold enough of its n-grams."""
+    words = re.split(BREAKS, notice.lower())
+    grams = {*zip(words), *zip(words, words[1:])}
+    telling, left = [], grams
+    for word in sorted(set(words), key=lambda w: (-len(w), w)):
+        if len(left) < CONFIRMED * len(grams):
+            break
+        telling.append(word)
+        left = {g for g in left if word not in g}
+    return telling
 
 
 @dataclass
 class LicenseModel:
-    """Paragraph classifier and the certainty that ordinary paragraphs stay below."""
+    """Classifier and the certainty that ordinary text stays below."""
 
     classifier: PipelineModel
     threshold: float
 
 
 def notices(docs: DataFrame) -> DataFrame:
-    """The notices with their family and n-grams."""
-    rows = [(family, notice) for family in FAMILIES for notice in NOTICES[family]]
-    return with_grams(docs.sparkSession.createDataFrame(rows, "family string, paragraph string"))
+    """The notices with their family, telling words and n-grams."""
+    rows = [(family, notice, telling_words(notice)) for family in FAMILIES for notice in NOTICES[family]]
+    schema = "family string, paragraph string, telling array<string>"
+    return with_grams(with_words(docs.sparkSession.createDataFrame(rows, schema)))
 
 
 def train(docs: DataFrame, text: str = "text", max_documents: int = 1000, max_paragraphs: int = 3000) -> LicenseModel:
     """Learn families from the notices and ordinary text from a bounded sample of documents.
 
-    Ordinary paragraphs come from at most max_documents texts of up to 100,000
-    characters and number at most max_paragraphs;
-    those that mention a licence are left out. Each notice is also shown
-    behind ordinary sentences, as it stands in real paragraphs. Without any
-    document the model knows the notices alone.
+    Ordinary pieces of paragraphs come from at most max_documents texts of up
+    to 100,000 characters and number at most max_paragraphs; those that
+    mention a licence are left out. Each notice is also shown behind ordinary
+    sentences. Without any document the model knows the notices alone.
     """
     texts = docs.select(column(text).cast("string").alias("text")).where("length(text) between 1 and 100000")
     sample = bounded_sample(texts, max_documents)
-    lines = paragraphs(sample, "text").select("paragraph").where("not lower(paragraph) rlike 'licen[sc]e|rights reserved|permission|gpl'")
+    parts = pieces(with_words(paragraphs(sample, "text"))).select(F.array_join("words", " ").alias("paragraph"))
+    lines = parts.where("not lower(paragraph) rlike 'licen[sc]e|rights reserved|permission|gpl'")
     ordinary = cut_lineage(lines.distinct().limit(max_paragraphs))
     known = notices(docs).select("family", "paragraph")
     shown = F.array(*[F.struct(F.lit(f).alias("family"), F.lit(n).alias("notice")) for f in FAMILIES for n in NOTICES[f]])
@@ -124,7 +155,7 @@ def train(docs: DataFrame, text: str = "text", max_documents: int = 1000, max_pa
     embedded = behind.select("shown.family", F.concat_ws(" ", "paragraph", "shown.notice").alias("paragraph"))
     labelled = known.unionByName(embedded).unionByName(ordinary.withColumn("family", F.lit(NONE)))
     classes = F.array_position(F.array(*[F.lit(f) for f in [NONE, *FAMILIES]]), F.col("family")) - 1
-    rows = cut_lineage(with_grams(labelled.withColumn("label", classes.cast("double"))))
+    rows = cut_lineage(with_grams(with_words(labelled.withColumn("label", classes.cast("double")))))
     stages = [
         HashingTF(inputCol="grams", outputCol="counts", numFeatures=FEATURES, binary=True),
         Normalizer(inputCol="counts", outputCol="features"),
@@ -145,6 +176,27 @@ def classified(grams: DataFrame, classifier: PipelineModel) -> DataFrame:
     )
 
 
+def candidates(parts: DataFrame) -> DataFrame:
+    """Stretches of the pieces that hold most of a notice, as `words`, with the notice's `family`."""
+    known = notices(parts).select("family", F.array_distinct("grams").alias("template"), F.size("words").alias("n"), "telling")
+    telling = sorted({w for family in FAMILIES for n in NOTICES[family] for w in telling_words(n)})
+    hits = with_once(parts, "hits", F.array_distinct(F.filter("words", lambda w: w.isin(telling)))).where(F.size("hits") > 0)
+    met = with_grams(hits).withColumn("hit", F.explode("hits"))
+    held = met.join(F.broadcast(known.withColumn("hit", F.explode("telling"))), "hit").where(
+        F.size(F.array_intersect("template", "grams")) >= CONFIRMED * F.size("template")
+    )
+    # A quarter more words than the notice has leave room for words put in.
+    length = F.ceil(F.col("n") * 1.25).cast("int")
+
+    def share(start: Column) -> Column:
+        stretch = F.concat(F.slice("grams", start, length), F.slice("grams", F.size("words") + start, length - 1))
+        return F.struct(F.size(F.array_intersect("template", stretch)).alias("held"), start.alias("start"))
+
+    best = with_once(held, "best", F.array_max(F.transform(F.sequence(F.lit(1), F.size("words")), share)))
+    others = [column(c) for c in parts.columns if c != "words"]
+    return best.select(*others, "family", F.slice("words", F.col("best.start"), length).alias("words"))
+
+
 def scan(docs: DataFrame, model: LicenseModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per key: its licence families in order, the number of paragraphs with one, and the least certainty.
 
@@ -152,19 +204,17 @@ def scan(docs: DataFrame, model: LicenseModel, key: str = "doc_id", text: str =
     families, 0 paragraphs and a null certainty. Rows that share a key are one document.
     """
     rows = docs.select(column(key).alias(key), column(text).alias("text"))
-    found = classified(with_grams(paragraphs(rows)), model.classifier).where(F.col("certainty") >= model.threshold)
-    templates = notices(docs).select(F.col("family").alias("predicted"), F.array_distinct("grams").alias("template"))
-    share = F.size(F.array_intersect("template", "grams")) / F.size("template")
+    parts = with_words(paragraphs(rows)).select(F.col("row")[key].alias(key), F.xxhash64("paragraph").alias("paragraph"), "words")
+    found = classified(with_grams(candidates(pieces(parts))), model.classifier)
     confirmed = (
-        found.select(F.col("row")[key].alias(key), "paragraph", "predicted", "certainty", "grams")
-        .join(F.broadcast(templates), "predicted")
-        .where(share >= CONFIRMED)
-        .groupBy(key, "paragraph", "predicted")
-        .agg(F.min("certainty").alias("certainty"))
+        found.where((F.col("predicted") == F.col("family")) & (F.col("certainty") >= model.threshold))
+        # Pieces overlap, so a notice may be found more than once.
+        .groupBy(key, "paragraph", "family")
+        .agg(F.max("certainty").alias("certainty"))
         .groupBy(key)
         .agg(
-            F.array_sort(F.collect_set("predicted")).alias("licenses"),
-            F.count("*").alias("n_paragraphs"),
+            F.array_sort(F.collect_set("family")).alias("licenses"),
+            F.size(F.collect_set("paragraph")).alias("n_paragraphs"),
             F.min("certainty").alias("certainty"),
         )
     )
@@ -172,6 +222,6 @@ def scan(docs: DataFrame, model: LicenseModel, key: str = "doc_id", text: str =
     return everyone.join(confirmed, key, "left").select(
         key,
         F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"),
-        F.coalesce("n_paragraphs", F.lit(0)).alias("n_paragraphs"),
+        F.coalesce("n_paragraphs", F.lit(0)).cast("long").alias("n_paragraphs"),
         "certainty",
     )
