@@ -84,10 +84,10 @@ FALSE_ALARMS = 0.001
 
 
 def paragraphs(docs: DataFrame, text: str = "text") -> DataFrame:
-    """One row per non-blank line, with all columns but the text in the struct `row`."""
+    """One row per run of non-blank lines, with all columns but the text in the struct `row`."""
     others = [column(c).alias(c) for c in docs.columns if c != text]
-    lines = docs.select(F.struct(*others).alias("row"), F.explode(F.split(column(text).cast("string"), "\n")).alias("paragraph"))
-    return lines.where(F.trim("paragraph") != "")
+    blocks = F.split(column(text).cast("string"), r"\n\s*\n")
+    return docs.select(F.struct(*others).alias("row"), F.explode(blocks).alias("paragraph")).where(F.trim("paragraph") != "")
 
 
 def with_words(frame: DataFrame) -> DataFrame:
@@ -141,8 +141,8 @@ def train(docs: DataFrame, text: str = "text", max_documents: int = 1000, max_pa
 
     Ordinary pieces of paragraphs come from at most max_documents texts of up
     to 100,000 characters and number at most max_paragraphs; those that
-    mention a licence are left out. Each notice is also shown behind ordinary
-    sentences. Without any document the model knows the notices alone.
+    mention a licence are left out. Each notice is also shown behind a few
+    ordinary words. Without any document the model knows the notices alone.
     """
     texts = docs.select(column(text).cast("string").alias("text")).where("length(text) between 1 and 100000")
     sample = bounded_sample(texts, max_documents)
@@ -151,7 +151,8 @@ def train(docs: DataFrame, text: str = "text", max_documents: int = 1000, max_pa
     ordinary = cut_lineage(lines.distinct().limit(max_paragraphs))
     known = notices(docs).select("family", "paragraph")
     shown = F.array(*[F.struct(F.lit(f).alias("family"), F.lit(n).alias("notice")) for f in FAMILIES for n in NOTICES[f]])
-    behind = ordinary.where("length(paragraph) < 400").limit(40).withColumn("shown", F.explode(shown))
+    few_words = F.substring_index("paragraph", " ", 16).alias("paragraph")
+    behind = ordinary.limit(40).select(few_words, F.explode(shown).alias("shown"))
     embedded = behind.select("shown.family", F.concat_ws(" ", "paragraph", "shown.notice").alias("paragraph"))
     labelled = known.unionByName(embedded).unionByName(ordinary.withColumn("family", F.lit(NONE)))
     classes = F.array_position(F.array(*[F.lit(f) for f in [NONE, *FAMILIES]]), F.col("family")) - 1

@@ -207,3 +207,22 @@ def test_license_notices_are_found_anywhere_in_long_lines(docs, spark):
     rows = [(i, f"{prose(1000 + 7 * i, i)}. {notice} {prose(i * 40, i)}") for i, (_, notice) in enumerate(listed)]
     found = by_id(license_scan.scan(spark.createDataFrame([*rows, (99, prose(3000, 9))], "doc_id long, text string"), model))
     assert {k: r.licenses for k, r in found.items()} == {99: []} | {i: [family] for i, (family, _) in enumerate(listed)}
+
+
+def test_wrapped_license_texts_are_found(docs, spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice."""
+    commented = "\n".join(f" * {line}" for line in mit.splitlines())
+    rows = [(1, mit), (2, gpl), (3, bsd), (4, f"{prose(50, 1)}\r\n\r\n{commented}\n{prose(50, 2)}"), (5, f"{mit}\n\n{gpl}")]
+    found = by_id(license_scan.scan(spark.createDataFrame(rows, "doc_id long, text string"), license_scan.train(docs)))
+    assert {k: r.licenses for k, r in found.items()} == {1: ["mit"], 2: ["gpl"], 3: ["bsd"], 4: ["mit"], 5: ["gpl", "mit"]}
+    assert found[5].n_paragraphs == 2
