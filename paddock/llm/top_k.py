@@ -40,6 +40,14 @@ def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return near[np.lexsort((ids[near], -scores[near]))][:k]
 
 
+def exact_type(rows: DataFrame) -> str:
+    """The smallest number type in which all inner products of the rows' vectors are exact."""
+    largest = F.greatest(F.array_max("vector").cast("double"), -F.array_min("vector").cast("double"))
+    dims, component = rows.agg(F.max(F.size("vector")), F.max(largest)).first()
+    highest = (dims or 0) * (component or 0.0) ** 2
+    return "float" if highest <= 2**24 else "double" if highest <= 2**53 else "bigint"
+
+
 class SortedLists:
     """A block of candidate vectors with one sorted list of rows per dimension."""
 
@@ -97,13 +105,14 @@ def search(
     Components are turned into floor(scale * x). Vectors that are null, empty
     or hold null or non-finite components take no part; only vectors of equal
     length are compared. Returns query_id, rank (from 1), the key and score.
-    Ties go to the smaller key.
+    Ties go to the smaller key. Scores are exact as far as they fit in 64 bits.
     """
     rows = cut_lineage(
         vectors.select(
-            column(key).alias("id"), quantized(column(vector), scale).cast("array<float>").alias("vector"), is_query.alias("asks")
+            column(key).alias("id"), quantized(column(vector), scale).alias("vector"), is_query.alias("asks")
         ).where("vector is not null and id is not null")
     )
+    rows = rows.withColumn("vector", F.col("vector").cast(f"array<{exact_type(rows)}>"))
     queries = blocks(rows.where("asks").select("id", "vector"), "part", QUERY_ROWS)
     candidates = blocks(rows.select("id", "vector"), "block", BLOCK_ROWS)
     asked = queries.select("part", "dims", F.col("ids").alias("query_ids"), F.col("values").alias("query_values"))
@@ -117,7 +126,6 @@ def search(
             for i in range(batch.num_rows):
                 dims = batch.column(0)[i].as_py()
                 ids, values, own, asking = (batch.column(c)[i].values.to_numpy() for c in range(1, 5))
-                # Whole numbers this small are exact in single precision.
                 lists = SortedLists(ids, values.reshape(-1, dims))
                 found = list(lists.search_all(asking.reshape(-1, dims), own, k))
                 counts = [len(f[0]) for f in found]

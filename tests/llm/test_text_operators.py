@@ -130,6 +130,17 @@ def test_top_k_equals_brute_force(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+@pytest.mark.parametrize("size", [300.0, 3e6])
+def test_top_k_is_exact_for_large_components(spark, size):
+    draw = np.random.default_rng(5)
+    vectors = [(size + draw.integers(0, 9, 8) / 64).tolist() for _ in range(120)]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    whole = [[int(64 * x) for x in v] for v in vectors]
+    scores = sorted((-sum(a * b for a, b in zip(whole[0], v)), i) for i, v in enumerate(whole) if i)
+    found = top_k.search(rows, rows.vec_id == 0, k=20).orderBy("rank").collect()
+    assert [(-r.score, r.vec_id) for r in found] == scores[:20]
+
+
 def test_fingerprints_follow_the_edited_and_the_next_text(docs, texts):
     found = by_id(fingerprints.compare_edited(docs))
     order = [t or "" for t in texts][::-1]
