@@ -15,8 +15,9 @@ from paddock.llm import language_id, ngram_join, packing, quality, secret_scan
 from paddock.llm.frames import column, documents
 from paddock.llm.jobs import labelled_documents
 
-#: Documents that are good with less than this probability are dropped.
-LEAST_QUALITY = 0.3
+#: Documents that are good with less than this probability are dropped. Of the limits that
+#: drop no good document among labelled ones kept out of training, this one keeps the fewest bad ones.
+LEAST_QUALITY = 0.6
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer, models
 
+import corpus_pipeline
 from paddock.llm import (
     byte_bpe,
     fingerprints,
@@ -178,6 +179,14 @@ def test_quality_is_learned_from_labels(spark, docs):
     assert len(scores) == docs.count() and all(0 <= s <= 1 for s in scores)
 
 
+def test_pipeline_drops_documents_that_are_more_likely_bad(spark, scratch_dir, monkeypatch):
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
+    rows = spark.createDataFrame([(1, "0.2"), (2, "0.45"), (3, "0.65"), (4, "0.95")], "doc_id long, text string")
+    monkeypatch.setattr(quality, "train", lambda labelled: None)
+    monkeypatch.setattr(quality, "score", lambda docs, model: docs.selectExpr("struct(*) as row", "double(text) as score"))
+    assert sorted(by_id(corpus_pipeline.keep_good_quality(spark, rows, scratch_dir))) == [3, 4]
+
+
 def test_secrets_are_found_and_redacted(spark):
     # Made-up credentials.
     key, token = "AKIA" + "Q7XK2M9ZP4LT8RWB", "hG7xQz9Lk2Pq8Rt5Vb3Nm6Wd1Yc4"
