@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm import (
     byte_bpe,
+    collocations,
     fingerprints,
     language_id,
     license_scan,
@@ -15,6 +16,7 @@ from paddock.llm import (
     quality,
     secret_scan,
     token_counts,
+    token_shards,
     top_k,
 )
 from paddock.llm.frames import bounded_sample, documents
@@ -95,3 +97,15 @@ def licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in every document."""
     docs = documents(spark, folder)
     return license_scan.scan(docs, license_scan.train(docs))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return collocations.mine(documents(spark, folder))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as compressed token shards, and return what a reader finds in them per document."""
+    shards = token_shards.new_folder(spark)
+    token_shards.write(token_shards.encode(documents(spark, folder)), shards)
+    return token_shards.digest(token_shards.read(spark, shards))
