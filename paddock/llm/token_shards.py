@@ -205,24 +205,29 @@ def token_ids(texts: pa.Array, parts: PartIds) -> tuple[np.ndarray, np.ndarray]:
 
 
 def encode(docs: DataFrame, key: str = "doc_id", text: str = "text", tokenizer: str | None = None) -> DataFrame:
-    """The key and the token ids of every whole text, END_OF_TEXT included, as little-endian 32-bit integers.
+    """The key and the token ids of every whole text, END_OF_TEXT included, as little-endian integers.
 
     tokenizer is the path of a byte-level tokenizers file, present on every
     machine (default: byte_bpe_50k.json in TOKENIZER_DIR). A null text counts
-    as empty.
+    as empty. The column `width` has the bytes per id: 2 if the vocabulary allows.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = docs.select(column(key).alias("key"), column(text).cast("string").alias("text"))
-    end = np.array([END_OF_TEXT], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, 1):
-                ids, ends = token_ids(part.column(1), part_ids(path))
-                packed = [x.tobytes() + end for x in np.split(ids, ends[:-1])]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())], names=["key", "ids"])
+                parts = part_ids(path)
+                width = 2 if parts.tokenizer.get_vocab_size() <= 1 << 16 else 4
+                ids, ends = token_ids(part.column(1), parts)
+                end = END_OF_TEXT.to_bytes(width, "little")
+                packed = [x.tobytes() + end for x in np.split(ids.astype(f"<u{width}"), ends[:-1])]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([width] * len(packed), pa.int32()), pa.array(packed, pa.binary())], names=schema.names
+                )
 
-    return rows.mapInArrow(run, T.StructType([rows.schema["key"], T.StructField("ids", T.BinaryType())]))
+    schema = T.StructType([rows.schema["key"], T.StructField("width", T.IntegerType()), T.StructField("ids", T.BinaryType())])
+    return rows.mapInArrow(run, schema)
 
 
 def write(encoded: DataFrame, folder: str, shard_tokens: int = SHARD_TOKENS) -> None:
@@ -233,7 +238,7 @@ def write(encoded: DataFrame, folder: str, shard_tokens: int = SHARD_TOKENS) ->
     Documents stay whole. Repeated keys keep a place each; null keys come first.
     """
     rows = cut_lineage(encoded)
-    total = rows.agg(F.sum(F.octet_length("ids") / 4)).first()[0] or 0
+    total = rows.agg(F.sum(F.octet_length("ids") / F.col("width"))).first()[0] or 0
     ordered = rows.repartitionByRange(int(total // shard_tokens) + 1, "key").sortWithinPartitions("key", "ids")
     schema = T.StructType(
         [
@@ -250,8 +255,8 @@ def write(encoded: DataFrame, folder: str, shard_tokens: int = SHARD_TOKENS) ->
         part, place, keys, ids, tokens = TaskContext.get().partitionId(), 0, [], [], 0
 
         def shard() -> pa.RecordBatch:
-            matrix = WaveletMatrix.of(np.frombuffer(b"".join(ids), "<u4"))
-            lengths = pa.array([len(i) // 4 for i in ids], pa.int64())
+            matrix = WaveletMatrix.of(np.concatenate(ids))
+            lengths = pa.array([len(i) for i in ids], pa.int64())
             values = [pa.concat_arrays(keys), lengths]
             lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in values]
             fixed = [pa.array([part], pa.int32()), pa.array([place], pa.int32())]
@@ -260,9 +265,10 @@ def write(encoded: DataFrame, folder: str, shard_tokens: int = SHARD_TOKENS) ->
 
         for batch in batches:
             first = 0
-            for row, packed in enumerate(batch.column(1).to_pylist(), 1):
-                ids.append(packed)
-                tokens += len(packed) // 4
+            widths = batch.column(1).to_pylist()
+            for row, (width, packed) in enumerate(zip(widths, batch.column(2).to_pylist()), 1):
+                ids.append(np.frombuffer(packed, f"<u{width}"))
+                tokens += len(ids[-1])
                 if tokens >= shard_tokens or row == batch.num_rows:
                     keys.append(batch.column(0).slice(first, row - first))
                     first = row
