@@ -168,15 +168,22 @@ def count_phrases(corpus: DataFrame, shards: int, longest: int, least: int) -> d
     names = [f"w{i}" for i in range(1, longest + 1)]
     schema = ", ".join(["length int", *[f"{w} bigint" for w in names], "n bigint"])
     reached = {length: np.full(PLACES, NEVER, np.uint8) for length in range(1, longest)}
+    # The scan after which each length has been counted over a full circle.
     until = {1: shards - 1}
     counted: list[DataFrame] = []
+    totals: dict[int, DataFrame] = {}
 
-    def total(length: int) -> DataFrame:
-        rows = reduce(DataFrame.unionByName, counted).where(F.col("length") == length)
-        return rows.groupBy(*names[:length]).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    def activate(length: int, phrases: DataFrame) -> None:
+        """Note phrases that have reached the threshold; longer ones with them are counted from the next scan on."""
+        # At most one row per place of the table.
+        at = phrases.select(place(names[:length]).cast("int").alias("at")).distinct().toArrow()["at"].to_numpy()
+        new = at[reached[length][at] == NEVER]
+        reached[length][new] = scan
+        if len(new):
+            until[length + 1] = scan + shards
 
     scan = 0
-    while scan <= max(until.values()):
+    while len(totals) < longest:
         shared = spark.sparkContext.broadcast(reached)
 
         def run(batches: Iterator[pa.RecordBatch], scan: int = scan, shared=shared) -> Iterator[pa.RecordBatch]:
@@ -189,18 +196,23 @@ def count_phrases(corpus: DataFrame, shards: int, longest: int, least: int) -> d
                         lengths = np.full(len(times), length, np.int32)
                         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (lengths, *words, times)], names=["length", *names, "n"])
 
-        found = corpus.where(F.col("shard") == scan % shards).select("keys").mapInArrow(run, schema)
-        counted.append(cut_lineage(found.groupBy("length", *names).agg(F.sum("n").alias("n")), by="length"))
+        # Counts of a scan are kept as the tasks found them and added up once, when their circle is complete.
+        counted.append(cut_lineage(corpus.where(F.col("shard") == scan % shards).select("keys").mapInArrow(run, schema), by="length"))
         shared.destroy()
-        for length in [x for x in until if x < longest and scan <= until[x]]:
-            # At most one row per place of the table.
-            at = total(length).select(place(names[:length]).cast("int").alias("at")).distinct().toPandas()["at"].to_numpy(int)
-            new = at[reached[length][at] == NEVER]
-            reached[length][new] = scan
-            if len(new):
-                until[length + 1] = scan + shards
+        for length in range(1, longest + 1):
+            if length in totals:
+                continue
+            if len(totals) == length - 1 and scan >= until.get(length, 0):
+                rows = reduce(DataFrame.unionByName, counted).where(F.col("length") == length)
+                added = rows.groupBy(*names[:length]).agg(F.sum("n").alias("n"))
+                totals[length] = cut_lineage(added.where(F.col("n") >= least))
+                if length < longest:
+                    activate(length, totals[length])
+            elif length < longest:
+                # Some are frequent enough in a single row of documents.
+                activate(length, counted[-1].where((F.col("length") == length) & (F.col("n") >= least)))
         scan += 1
-    return {length: cut_lineage(total(length)) for length in range(1, longest + 1)}
+    return totals
 
 
 def mine(

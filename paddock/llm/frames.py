@@ -94,5 +94,7 @@ def cut_lineage(frame: DataFrame, by: str | None = None) -> DataFrame:
     spark = frame.sparkSession
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     folder = f"{shared.rstrip('/')}/stage-{uuid.uuid4().hex}"
-    (frame.write.partitionBy(by) if by else frame.write).parquet(folder)
+    # With room for many distinct values, repeated 64-bit keys take few bytes.
+    writer = frame.write.option("parquet.dictionary.page.size", 8 << 20)
+    (writer.partitionBy(by) if by else writer).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -35,7 +35,7 @@ END_OF_TEXT = 0
 #: Tokens after which a shard is complete; it ends with a whole document.
 SHARD_TOKENS = 4_000_000
 #: Bytes of text that are cut into pieces together.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 4_000_000
 #: Bits between two entries of a plane's directory, as 64-bit words and as a power of two.
 BLOCK_WORDS, BLOCK_SHIFT = 8, 9
 #: Kinds of bytes: letters, digits, other visible signs, apostrophes, the space, and other white space.
@@ -282,32 +282,42 @@ def write(encoded: DataFrame, folder: str, shard_tokens: int = SHARD_TOKENS) ->
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
-    """The shards of a folder, each with `start`, the number of tokens before it.
-
-    Only the sizes of the shards, one row for millions of tokens, meet in one task.
-    """
-    shards = spark.read.parquet(folder)
-    earlier = Window.orderBy("part", "place").rowsBetween(Window.unboundedPreceding, -1)
-    starts = shards.select("part", "place", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("start"))
-    return shards.join(starts, ["part", "place"])
+    """The shards of a folder, one row each."""
+    return spark.read.parquet(folder)
 
 
 def digest(shards: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One row per document, decoded from the shards: key, start, n_tokens and the CRC-32 of its ids."""
-    of_key = T.StructField(key, shards.schema["keys"].dataType.elementType)
-    schema = T.StructType([of_key, *[T.StructField(n, T.LongType()) for n in ("start", "n_tokens", "ids_crc32")]])
+    """One row per document, decoded from the shards.
+
+    Returns the key, start (the number of tokens of all documents before it),
+    n_tokens and the CRC-32 of its ids as 32-bit integers.
+    """
+    schema = T.StructType(
+        [
+            T.StructField(key, shards.schema["keys"].dataType.elementType),
+            *[T.StructField(n, T.IntegerType()) for n in ("part", "place")],
+            *[T.StructField(n, T.LongType()) for n in ("inside", "n_tokens", "ids_crc32")],
+        ]
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                keys, lengths = batch.column(0)[row].values, batch.column(1)[row].values.to_numpy()
-                ids = WaveletMatrix.from_bytes(batch.column(3)[row].as_buffer()).decode()
+                keys, lengths = batch.column(2)[row].values, batch.column(3)[row].values.to_numpy()
+                ids = WaveletMatrix.from_bytes(batch.column(4)[row].as_buffer()).decode()
                 ends = np.cumsum(lengths)
                 sums = [zlib.crc32(document) for document in np.split(ids, ends[:-1])]
-                starts = pa.array(ends - lengths + batch.column(2)[row].as_py())
-                yield pa.RecordBatch.from_arrays([keys, starts, pa.array(lengths), pa.array(sums, pa.int64())], names=schema.names)
+                number = [pa.array([batch.column(c)[row].as_py()] * len(keys), pa.int32()) for c in (0, 1)]
+                rest = [pa.array(ends - lengths), pa.array(lengths), pa.array(sums, pa.int64())]
+                yield pa.RecordBatch.from_arrays([keys, *number, *rest], names=schema.names)
 
-    return shards.select("keys", "lengths", "start", "content").mapInArrow(run, schema)
+    found = shards.select("part", "place", "keys", "lengths", "content").mapInArrow(run, schema)
+    # Only the sizes of the shards, one row for millions of tokens, meet in one task.
+    earlier = Window.orderBy("part", "place").rowsBetween(Window.unboundedPreceding, -1)
+    starts = shards.select("part", "place", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"))
+    return found.join(starts, ["part", "place"]).select(
+        column(key), (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32"
+    )
 
 
 def occurrences(shards: DataFrame, token: int, key: str = "doc_id") -> DataFrame:
