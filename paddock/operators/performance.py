@@ -351,3 +351,51 @@ def approx_sire_runner_counts(starts: DataFrame, horses: DataFrame, rsd: float =
         .groupBy("sire_id")
         .agg(F.approx_count_distinct(HORSE_ID, rsd).cast("double").alias("runners_estimate"))
     )
+
+
+def speed_figures(races: DataFrame, starts: DataFrame) -> DataFrame:
+    """Every timed run's gain on par, less that of a typical run on the same track that day.
+
+    ``par`` is the median time (tenths of a second) on the course, surface and
+    distance; a gain is in tenths per 1000 m. ``day_variant`` is the median
+    gain of the day on course and surface, ``speed_figure`` what a run is above
+    it. The medians are exact; their state grows with the distinct values of a
+    group, not with its runs.
+    """
+    r = races.select(*RACE_KEY, C.track_type().alias("surface"), C.digits_int("kyori").alias("distance"))
+    r = r.where((F.col("surface") != "") & (F.col("distance") > 0))
+    runs = starts.where(C.valid_finish()).select(*RACE_KEY, HORSE_ID, race_time_tenths().alias("_time"))
+    runs = runs.where("_time > 0").join(r, RACE_KEY)
+    course, day = ["keibajo_code", "surface", "distance"], ["kaisai_nen", "kaisai_tsukihi", "keibajo_code", "surface"]
+    runs = runs.join(runs.groupBy(*course).agg(F.median("_time").alias("par")), course)
+    runs = runs.withColumn("_gain", (F.col("par") - F.col("_time")) * 1000 / F.col("distance"))
+    runs = runs.join(runs.groupBy(*day).agg(F.median("_gain").alias("day_variant")), day)
+    return runs.select(*RACE_KEY, HORSE_ID, "par", "day_variant", (F.col("_gain") - F.col("day_variant")).alias("speed_figure"))
+
+
+def sire_year_runners(starts: DataFrame, horses: DataFrame) -> DataFrame:
+    """Each sire's offspring on the track per year: (year, sire_id, horse), once each; any start counts."""
+    years = starts.where(C.is_digits_of_width("kaisai_nen", 4)).select(C.digits_int("kaisai_nen").alias("year"), HORSE_ID).distinct()
+    return years.join(horses.select(HORSE_ID, F.col("ketto_joho_01a").alias("sire_id")), HORSE_ID)
+
+
+def runner_sketches(runners: DataFrame) -> DataFrame:
+    """A summary of the distinct horses per sire and year that can be merged over years.
+
+    Of 2 ** 15 registers; the relative deviation of an estimate is below 0.6%.
+    """
+    return runners.groupBy("sire_id", "year").agg(F.hll_sketch_agg(HORSE_ID, F.lit(15)).alias("sketch"))
+
+
+def runners_by_span(sketches: DataFrame, spans: tuple[int, ...] = (1, 5, 10)) -> DataFrame:
+    """Estimated distinct runners per sire in the spans of years that end with each of its years."""
+    reach = sketches.select("sire_id", F.col("year").alias("_of"), "sketch", F.explode(F.sequence("year", F.col("year") + max(spans) - 1)).alias("year"))
+    merged = reach.groupBy("sire_id", "year").agg(
+        F.count_if(F.col("_of") == F.col("year")).alias("_now"),
+        *[
+            F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("year") - F.col("_of") < n, F.col("sketch")))).cast("double")
+            .alias(f"runners_{n}_year{'s' if n > 1 else ''}")
+            for n in spans
+        ],
+    )
+    return merged.where("_now > 0").drop("_now")

@@ -5,10 +5,9 @@ The merge is an upsert by key that keeps the row with the greatest
 merging a batch twice, merging batches in any order, or merging several
 days at once all give the same table; a restart simply merges again.
 
-Tables with a race year are stored partitioned by it, and a merge rewrites
-only the year partitions its records touch (Spark's dynamic partition
-overwrite), so a day's records cost the years they fall in, not the whole
-history. The horse and stallion registers have no year; each merge writes
+Tables with a race year are stored partitioned by it, and a merge writes new
+versions of only the year partitions its records touch, so a day's records
+cost the years they fall in, not the whole history. The horse and stallion registers have no year; each merge writes
 them as a complete new version, and only a committed version is read.
 """
 
@@ -24,7 +23,7 @@ from paddock.functions import columns as C
 from paddock.operators.current import current_table
 from paddock.sources.feed import read_feed
 from paddock.sources.schemas import FEED_SCHEMAS, partition_column
-from paddock.sources.storage import TableStore, digest
+from paddock.sources.storage import TableStore, digest, slice_of
 
 log = logging.getLogger(__name__)
 
@@ -34,10 +33,18 @@ def current_table_name(feed_dir: str, table: str) -> str:
     return f"current/{digest(feed_dir)}/{table}"
 
 
-def read_current(store: TableStore, name: str, table: str) -> DataFrame | None:
-    """The stored current table, columns in feed order, or None."""
-    if partition_column(table):
-        return store.read_live(name, FEED_SCHEMAS[table])
+def read_current(
+    store: TableStore, name: str, table: str, touched: DataFrame | None = None
+) -> DataFrame | None:
+    """The stored current table, columns in feed order, or None.
+
+    With ``touched`` only the partitions are read that those records fall in.
+    """
+    part = partition_column(table)
+    if part:
+        # Calendar years: a few dozen values at most.
+        slices = None if touched is None else [r[0] for r in touched.select(slice_of(part)).distinct().collect()]
+        return store.read_live(name, FEED_SCHEMAS[table], slices)
     return store.read(name, FEED_SCHEMAS[table])
 
 
@@ -46,27 +53,22 @@ def upsert(store: TableStore, name: str, table: str, records: DataFrame) -> Data
 
     A table partitioned by race year is merged one year partition at a
     time: only the years the records touch are read, merged and replaced.
-    The distinct years are fetched to pick those partitions; they are
-    calendar years, a few dozen at most. A register without a year column
+    A register without a year column
     (horses, stallions) is one row per animal and is rewritten whole as a
     new version.
     """
-    previous = read_current(store, name, table)
     merged = records.select(*FEED_SCHEMAS[table].fieldNames())
     part = partition_column(table)
     if part is None:
+        previous = read_current(store, name, table)
         if previous is not None:
             merged = previous.unionByName(merged)
         store.write(current_table(merged, table), name)
         return read_current(store, name, table)
+    previous = read_current(store, name, table, merged)
     if previous is not None:
-        # Only a stored table needs pruning to the touched years; a first
-        # merge writes every partition the records have, in one pass.
-        years = sorted(r[0] for r in merged.select(part).distinct().collect())
-        if not years:
-            return previous
-        merged = previous.where(F.col(part).isin(years)).unionByName(merged)
-    store.replace_partitions(current_table(merged, table), name, [part])
+        merged = previous.unionByName(merged)
+    store.replace_partitions(current_table(merged, table), name, part)
     stored = read_current(store, name, table)
     # A first merge of no records leaves no partition behind.
     return stored if stored is not None else _empty(store, table)

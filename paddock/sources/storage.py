@@ -22,12 +22,15 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
 _VERSION_PREFIX = "v-"
 _VERSION = "_version"
+#: Folder column of live tables. The column they are partitioned by stays in the
+#: files as it is, since a folder name can't tell empty text from NULL.
+_SLICE = "_slice"
 #: Newest versions that :meth:`TableStore.expire` leaves for readers still at work.
 KEPT_VERSIONS = 10
 
@@ -42,6 +45,12 @@ def default_root(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/paddock"
 
 
+def slice_of(column: str) -> Column:
+    """The folder of a live table that holds a row: its digits, or `other` for any other value."""
+    text = F.col(column).cast("string")
+    return F.when(F.coalesce(text.rlike(r"\A[0-9]+\z"), F.lit(False)), text).otherwise(F.lit("other"))
+
+
 def digest(*parts: Any) -> str:
     """Short stable digest of JSON-serialisable parts."""
     text = json.dumps(parts, sort_keys=True, default=str, ensure_ascii=False)
@@ -147,20 +156,29 @@ class TableStore:
             return None
         return {p: f"{version}/{p}" for version in complete for p in self._fs.children(version) if "=" in p}
 
-    def read_live(self, name: str, schema: StructType | None = None) -> DataFrame | None:
-        """The live partitioned table ``name``, or None before its first commit."""
+    def read_live(
+        self, name: str, schema: StructType | None = None, slices: Sequence[str] | None = None
+    ) -> DataFrame | None:
+        """The live partitioned table ``name``, or None before its first commit.
+
+        With ``slices`` (values of :func:`slice_of`) only their folders are read.
+        """
         partitions = self._live_partitions(name)
         if not partitions:
             return None
-        reader = self.spark.read.option("basePath", self.live_location(name))
-        if schema is not None:
-            reader = reader.schema(StructType([*schema.fields, StructField(_VERSION, StringType())]))
-        stored = reader.parquet(*partitions.values()).drop(_VERSION)
+        wanted = None if slices is None else {f"{_SLICE}={s}" for s in slices}
+        folders = [folder for p, folder in partitions.items() if wanted is None or p in wanted]
+        if not folders:
+            first = next(iter(partitions.values()))
+            return self.read_live(name, schema, [first.rsplit("=", 1)[1]]).limit(0)
+        reader = self.spark.read
+        stored = (reader if schema is None else reader.schema(schema)).parquet(*folders)
         return stored if schema is None else stored.select(*schema.fieldNames())
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
+    def replace_partitions(self, df: DataFrame, name: str, partition_by: str) -> None:
         """Replace, in the live table ``name``, exactly the partitions ``df`` has rows for.
 
+        Rows are partitioned by :func:`slice_of` the column ``partition_by``.
         The new partitions are written as a version folder of their own, which
         readers use once Spark's job commit has marked it complete. Nothing is
         moved or deleted, so a stop at any moment leaves the table as it was,
@@ -171,10 +189,16 @@ class TableStore:
         the size of the data, not the number of tasks.
         """
         version = f"{self.live_location(name)}/{_VERSION}={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        gathered = df.hint("rebalance", *[F.col(c) for c in partition_by])
-        gathered.write.partitionBy(*partition_by).parquet(version)
+        gathered = df.withColumn(_SLICE, slice_of(partition_by)).hint("rebalance", F.col(_SLICE))
+        gathered.write.partitionBy(_SLICE).parquet(version)
         self._written.setdefault(name, []).append(version)
 
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Store an intermediate result in a folder of its own and return it read back, without its history."""
+        folder = f"{self.root}/stages/{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
         """The newest complete version of ``name``, or None when nothing is stored.
 

@@ -46,7 +46,7 @@ from paddock.operators import quality as Q
 from paddock.operators.current import current_table
 from paddock.operators.extracts import in_years
 from paddock.plans.merges import read_current, upsert
-from paddock.sources.schemas import FEED_KEYS, FEED_SCHEMAS, HORSE_ID, RACE_KEY, START_KEY, partition_column
+from paddock.sources.schemas import FEED_KEYS, FEED_SCHEMAS, HORSE_ID, RACE_KEY, START_KEY
 from paddock.sources.storage import TableStore, digest
 
 
@@ -61,8 +61,9 @@ def record_stream(
     return reader.parquet(f"{source_dir.rstrip('/')}/{table}*.parquet")
 
 
-def _start(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
-           available_now: bool) -> StreamingQuery:
+def start_query(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
+                available_now: bool) -> StreamingQuery:
+    """Run ``on_batch`` on every micro-batch, over all files so far or once a minute."""
     w = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
@@ -84,7 +85,7 @@ def run_current_table(
         upsert(store, name, table, batch)
         store.expire(name)
 
-    return _start(record_stream(spark, source_dir, table, max_files_per_trigger), merge, checkpoint, available_now)
+    return start_query(record_stream(spark, source_dir, table, max_files_per_trigger), merge, checkpoint, available_now)
 
 
 def _feed_union(spark: SparkSession, source_dir: str, tables: Sequence[str], max_files: int | None) -> DataFrame:
@@ -140,7 +141,7 @@ def run_current_aggregate(
             store.expire(f"{base}/{name}")
 
     stream = _feed_union(spark, source_dir, tables, max_files_per_trigger)
-    return _start(stream, on_batch, checkpoint, available_now)
+    return start_query(stream, on_batch, checkpoint, available_now)
 
 
 def _changes(latest: DataFrame, stored: DataFrame | None, table: str) -> tuple[DataFrame, DataFrame | None]:
@@ -178,7 +179,6 @@ def run_current_counts(
     counted twice. Groups that fall to 0 stay stored with ``n = 0``.
     """
     table_name, counts_name = f"{base}/table", f"{base}/counts"
-    part = partition_column(table)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select(*FEED_SCHEMAS[table].fieldNames())
@@ -187,11 +187,7 @@ def run_current_counts(
         # so applying the batch again is safe.
         applied = None if counts is None else counts.agg(F.max("epoch")).first()[0]
         if applied is None or applied < epoch_id:
-            stored = read_current(store, table_name, table)
-            if stored is not None and part:
-                # Calendar years of one batch: a handful of values.
-                years = [r[0] for r in rows.select(part).distinct().collect()]
-                stored = stored.where(F.col(part).isin(years))
+            stored = read_current(store, table_name, table, rows)
             plus, minus = _changes(current_table(rows, table), stored, table)
             delta = groups(plus).withColumn("_d", F.lit(1))
             if minus is not None:
@@ -212,7 +208,7 @@ def run_current_counts(
         for name in (counts_name, table_name):
             store.expire(name)
 
-    return _start(record_stream(spark, source_dir, table, max_files_per_trigger), on_batch, checkpoint, available_now)
+    return start_query(record_stream(spark, source_dir, table, max_files_per_trigger), on_batch, checkpoint, available_now)
 
 
 def _race_changes(rows: dict[str, DataFrame], stored: dict[str, DataFrame]):
@@ -277,7 +273,7 @@ def _run_joined_counts(
             batch.unpersist()
 
     stream = _feed_union(spark, source_dir, list(tables), max_files_per_trigger)
-    return _start(stream, on_batch, checkpoint, available_now)
+    return start_query(stream, on_batch, checkpoint, available_now)
 
 
 def run_jockey_counts(

@@ -7,10 +7,12 @@ import glob
 import os
 import shutil
 
-from paddock.plans.merges import merge_daily_batches
+from pyspark.sql import functions as F
+
+from paddock.plans.merges import merge_daily_batches, upsert
 from paddock.sources.schemas import FEED_SCHEMAS
 from paddock.sources.storage import materialize
-from paddock.streaming.jobs import record_stream
+from paddock.streaming.jobs import record_stream, stream_finish_distribution
 
 
 def start(spark, hour: int, horse: str, year: str = "2020"):
@@ -32,8 +34,8 @@ def test_records_that_arrive_later_on_a_merged_day_are_merged(spark, store):
 
 
 def test_a_merge_stopped_before_its_commit_leaves_the_table_as_it_was(spark, store):
-    store.replace_partitions(start(spark, 9, "a").union(start(spark, 9, "b", "2021")), "t", ["kaisai_nen"])
-    store.replace_partitions(start(spark, 10, "c"), "t", ["kaisai_nen"])
+    store.replace_partitions(start(spark, 9, "a").union(start(spark, 9, "b", "2021")), "t", "kaisai_nen")
+    store.replace_partitions(start(spark, 10, "c"), "t", "kaisai_nen")
     live = store.live_location("t").removeprefix("file:")
     newest = sorted(os.listdir(live))[-1]
     read = lambda: {(r.kaisai_nen, r.ketto_toroku_bango) for r in store.read_live("t", FEED_SCHEMAS["jvd_se"]).collect()}
@@ -42,6 +44,21 @@ def test_a_merge_stopped_before_its_commit_leaves_the_table_as_it_was(spark, sto
     assert read() == {("2020", "a"), ("2021", "b")}
 
 
+def test_rows_with_an_empty_year_are_kept_as_they_are(spark, store):
+    upsert(store, "t", "jvd_se", start(spark, 9, "a", ""))
+    upsert(store, "t", "jvd_se", start(spark, 9, "b", "").union(start(spark, 9, "c", "202x")))
+    rows = upsert(store, "t", "jvd_se", start(spark, 10, "d", "2021")).collect()
+    assert {(r.kaisai_nen, r.ketto_toroku_bango) for r in rows} == {("", "a"), ("", "b"), ("202x", "c"), ("2021", "d")}
+
+
+def test_a_corrected_finish_with_an_empty_year_counts_once(spark, store, scratch_dir):
+    finish = lambda hour, code: start(spark, hour, "a", "").withColumn("kakutei_chakujun", F.lit(code))
+    for number, record in enumerate((finish(9, "01"), finish(10, "02"))):
+        record.write.parquet(f"{scratch_dir}/jvd_se-{number}.parquet")
+        found = stream_finish_distribution(spark, scratch_dir, store)
+    assert [(r.kakutei_chakujun, r["count"]) for r in found.collect()] == [("02", 1)]
+
+
 def test_a_change_in_a_subquery_table_recomputes_the_stored_result(spark, store, scratch_dir):
     spark.range(5).write.parquet(f"{scratch_dir}/outer")
     spark.range(3).write.parquet(f"{scratch_dir}/inner")

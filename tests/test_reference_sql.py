@@ -9,12 +9,20 @@ import duckdb
 import pytest
 
 from compare_frames import frames_equal
-from paddock.plans import extracts, features, merges, profiling, quality, reports
+from paddock.plans import careers, extracts, features, merges, profiling, quality, reports
 from paddock.plans.oracle import oracle_queries
 from paddock.sources import loading
+from paddock.streaming import alerts
 from paddock.streaming import jobs as streams
 
 JOBS = {
+    "race_day_features": careers.race_day_features,
+    "sire_line_stats": careers.sire_line_stats,
+    "horse_register_history": careers.horse_register_history,
+    "results_by_registered_stable": careers.results_by_registered_stable,
+    "horse_inbreeding": careers.horse_inbreeding,
+    "speed_figures": careers.speed_figures,
+    "stream_missing_results": alerts.stream_missing_results,
     "race_base_info": extracts.race_base_info,
     "race_and_horse_data": extracts.race_and_horse_data,
     "horse_previous_races": extracts.horse_previous_races,

@@ -68,9 +68,9 @@ def test_equal_width_interval_labels_match_pandas(spark, values):
 
 def test_old_versions_expire_but_not_those_in_use(spark, store):
     year = lambda y, v: spark.createDataFrame([(y, v)], "year string, v int")
-    store.replace_partitions(year("2019", 0), "t", ["year"])
+    store.replace_partitions(year("2019", 0), "t", "year")
     for v in range(4):
-        store.replace_partitions(year("2020", v), "t", ["year"])
+        store.replace_partitions(year("2020", v), "t", "year")
         store.write(year("2020", v), "w")
     for name in ("t", "w"):
         store.expire(name, keep=2)
