@@ -15,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 #: Bytes of text that one call of a text function works on; a longer text comes alone.
 CHUNK_BYTES = 4_000_000
+#: Characters of one text that are worked on together where a text can be taken in parts.
+PART_CHARACTERS = 500_000
 
 
 def column(name: str) -> Column:
@@ -37,6 +39,31 @@ def chunks(batch: pa.RecordBatch, texts: int) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
+def text_parts(text: str) -> Iterator[str]:
+    """A text in parts of at most PART_CHARACTERS, cut behind a space where there is one."""
+    start = 0
+    while len(text) - start > PART_CHARACTERS:
+        stop = text.rfind(" ", start, start + PART_CHARACTERS) + 1 or start + PART_CHARACTERS
+        yield text[start:stop]
+        start = stop
+    yield text[start:]
+
+
+def part_groups(texts: Sequence[str | None]) -> Iterator[tuple[list[int], list[str]]]:
+    """The parts of many texts in groups of about PART_CHARACTERS, with the number of each part's text."""
+    owners, group, size = [], [], 0
+    for number, text in enumerate(texts):
+        for part in text_parts(text or ""):
+            owners.append(number)
+            group.append(part)
+            size += len(part)
+            if size >= PART_CHARACTERS:
+                yield owners, group
+                owners, group, size = [], [], 0
+    if group:
+        yield owners, group
+
+
 def annotate(
     docs: DataFrame,
     text: str,

@@ -17,11 +17,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.llm.frames import annotate, bounded_sample, chunks, column, cut_lineage
+from paddock.llm.frames import annotate, bounded_sample, chunks, column, cut_lineage, part_groups
 
 #: Characters per n-gram; four 16-bit codes fill a key.
 ORDER = 4
@@ -77,14 +77,15 @@ def count_ngrams(docs: DataFrame, text: str = "text", label: str = "lang") -> Da
         for batch in batches:
             for part in chunks(batch, 1):
                 labels = part.column(0).to_numpy(zero_copy_only=False)
-                keys, sizes = ngram_keys(part.column(1).to_pylist())
-                of_key = np.repeat(labels, sizes)
-                for name in set(labels):
-                    grams, counts = np.unique(keys[of_key == name], return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([name] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(counts)],
-                        names=["label", "gram", "n"],
-                    )
+                for owners, texts in part_groups(part.column(1).to_pylist()):
+                    keys, sizes = ngram_keys(texts)
+                    of_key = np.repeat(labels[owners], sizes)
+                    for name in set(labels[owners]):
+                        grams, counts = np.unique(keys[of_key == name], return_counts=True)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([name] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(counts)],
+                            names=["label", "gram", "n"],
+                        )
 
     counted = rows.where("label is not null and text is not null").mapInArrow(run, "label string, gram long, n long")
     return counted.groupBy("label", "gram").agg(F.sum("n").alias("n"))
@@ -169,11 +170,15 @@ class LanguageModels:
 
     def cross_entropy(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Nats per character of every text under each language, and its number of characters."""
-        keys, sizes = ngram_keys(texts)
-        sums = np.zeros((len(keys) + 1, len(self.languages)))
-        np.cumsum(self.log_probability(keys), axis=0, dtype=np.float64, out=sums[1:])
-        ends = np.cumsum(sizes)
-        return (sums[ends - sizes] - sums[ends]) / np.maximum(sizes, 1)[:, None], sizes
+        total, characters = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), np.int64)
+        for owners, parts in part_groups(texts):
+            keys, sizes = ngram_keys(parts)
+            sums = np.zeros((len(keys) + 1, len(self.languages)))
+            np.cumsum(self.log_probability(keys), axis=0, dtype=np.float64, out=sums[1:])
+            ends = np.cumsum(sizes)
+            np.add.at(total, owners, sums[ends - sizes] - sums[ends])
+            np.add.at(characters, owners, sizes)
+        return total / np.maximum(characters, 1)[:, None], characters
 
     def calibrate(self, texts: list[str], labels: list[str]) -> None:
         """Fit the confidence and the limits of rejection on labelled texts; a language without any rejects nothing."""
@@ -204,7 +209,12 @@ class LanguageModels:
         return odds / odds.sum(1, keepdims=True)
 
     def identify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Language, confidence and acceptance of every text."""
+        """Language, confidence and acceptance of every text.
+
+        Models of no language at all tell nothing apart and reject nothing.
+        """
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
         entropy, sizes = self.cross_entropy(texts)
         best = entropy.argmin(1)
         rows = np.arange(len(best))
@@ -220,19 +230,25 @@ def train(
     docs: DataFrame,
     text: str = "text",
     label: str = "lang",
-    max_ngrams: int = 2_000_000,
+    max_ngrams: int = 1_000_000,
     calibration_texts: int = 2000,
 ) -> LanguageModels:
     """Learn one model per label from all labelled texts.
 
-    Every text is counted. The model keeps the max_ngrams most frequent
-    n-grams, which bounds what is sent to the tasks. Confidence and rejection
-    are calibrated on at most calibration_texts labelled texts of up to 100,000
-    characters. A ValueError is raised when there is no labelled text.
+    Every text is counted. Each model keeps its max_ngrams most frequent
+    n-grams, whatever other languages have, which bounds what is sent to the
+    tasks. Confidence and rejection are calibrated on at most calibration_texts
+    labelled texts of up to 100,000 characters. Without any labelled text there
+    is no language to tell apart, and every text is accepted as `und`.
     """
-    counts = cut_lineage(count_ngrams(docs, text, label).orderBy(F.desc("n"), "gram", "label").limit(max_ngrams)).toPandas()
+    counted = count_ngrams(docs, text, label)
+    # Each share of a language finds its most frequent n-grams, so that no task sorts all of a large one.
+    for group in (["label", F.pmod("gram", F.lit(32))], ["label"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("n"), "gram")
+        counted = counted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= max_ngrams)
+    counts = cut_lineage(counted.select("label", "gram", "n")).toArrow().to_pandas()
     if counts.empty:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModels([], [])
     languages = sorted(counts["label"].unique())
     models = LanguageModels.fit(
         languages,

@@ -14,10 +14,10 @@ from __future__ import annotations
 import os
 import unicodedata
 import zlib
-from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +26,14 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
 from paddock.llm.frames import chunks, column, cut_lineage
+from paddock.llm.part_ids import PART_LENGTH, REMEMBERED_CHARACTERS, PartIds
 
 #: Tokens per sequence.
 CAPACITY = 2048
 #: The id that ends every document.
 END_OF_TEXT = 0
-#: Distinct words that a worker remembers before it starts anew.
-REMEMBERED = 400_000
 LETTERS = regex.compile(r"\p{L}+|\P{L}+")
 
 PIECES = T.StructType(
@@ -57,10 +55,10 @@ class WordIds:
     """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.parts = PartIds(path)
+        self.tokenizer = self.parts.tokenizer
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.characters = 0
 
     @staticmethod
     def split(word: str) -> list[str]:
@@ -74,24 +72,25 @@ class WordIds:
 
     def packed(self, words: list[str]) -> list[bytes]:
         """Ids of each word as little-endian 32-bit integers."""
-        new = {w: self.split(w) for w in words if w not in self.words}
-        if len(self.words) + len(new) > REMEMBERED:
-            self.words.clear()
-            new = {w: self.split(w) for w in words}
-        if len(self.parts) > 2 * REMEMBERED:
-            self.parts.clear()
-        unknown = list({p for parts in new.values() for p in parts if p not in self.parts})
-        for part, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-            self.parts[part] = array("I", found.ids).tobytes()
-        for word, parts in new.items():
-            self.words[word] = b"".join([self.parts[p] for p in parts])
-        return [self.words[w] for w in words]
+        if self.characters > REMEMBERED_CHARACTERS:
+            self.words, self.characters = {}, 0
+        found = list(map(self.words.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        split = [self.split(words[i]) for i in new]
+        distinct = list(dict.fromkeys(chain.from_iterable(split)))
+        ids = dict(zip(distinct, self.parts.packed(distinct)))
+        for i, parts in zip(new, split):
+            found[i] = ids[parts[0]] if len(parts) == 1 else b"".join([ids[p] for p in parts])
+            if len(words[i]) <= PART_LENGTH:
+                self.words[words[i]] = found[i]
+                self.characters += len(words[i])
+        return found
 
     def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids end; a null text has none."""
         split = pc.split_pattern(pc.ascii_lower(pc.fill_null(texts, "")), " ")
         words = split.flatten().dictionary_encode()
-        packed = self.packed(words.dictionary.to_pylist())
+        packed = self.packed(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.array([len(p) // 4 for p in packed], np.int64)
         of_word = words.indices.to_numpy()
         counts = sizes[of_word]

@@ -16,8 +16,9 @@ PART_LENGTH = 40
 
 
 def is_word(part: str) -> bool:
-    """Letters only, but for one space before them."""
-    return part.isalpha() or (part[:1] == " " and part[1:].isalpha())
+    """Letters only, in lower case too, but for one space before them."""
+    word = part[1:] if part[:1] == " " else part
+    return word.isalpha() and word.lower().isalpha()
 
 
 class PartIds:

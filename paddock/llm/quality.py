@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.llm.frames import annotate, bounded_sample, column, cut_lineage
+from paddock.llm.frames import annotate, bounded_sample, column, cut_lineage, text_parts
 
 TOKEN = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|\n|_+")
 #: Length of word vectors, non-zero entries of a token's random vector, neighbours to each side.
@@ -77,9 +77,12 @@ class QualityModel:
 
     def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Row of every token's vector, and a number that tells tokens apart within this text."""
-        row, tokens = self.words.get, TOKEN.findall(text)
-        rows = np.array([i if (i := row(t)) is not None else kind(t) for t in tokens], np.int64)
-        return rows, np.fromiter(map(hash, tokens), np.int64, len(tokens))
+        row, rows, own = self.words.get, [], []
+        for part in text_parts(text):
+            tokens = TOKEN.findall(part)
+            rows.append(np.array([i if (i := row(t)) is not None else kind(t) for t in tokens], np.int64))
+            own.append(np.fromiter(map(hash, tokens), np.int64, len(tokens)))
+        return np.concatenate(rows), np.concatenate(own)
 
     def pool(self, texts: list[str | None]) -> np.ndarray:
         """Mean and spread of the word vectors of each text, how often a token returns at once, and how short the text is."""
@@ -134,7 +137,9 @@ class QualityModel:
             self.temperature = float(min(np.geomspace(0.25, 8, 41), key=loss))
 
     def score(self, texts: list[str | None]) -> np.ndarray:
-        """Probability of good quality for every text."""
+        """Probability of good quality for every text; 1 if the model has learned from no labels."""
+        if self.layers is None:
+            return np.ones(len(texts))
         return sigmoid(self.logits(self.pool(texts)) / self.temperature).astype(np.float64)
 
 
@@ -153,16 +158,17 @@ def train(
     """Learn from a bounded sample of labelled texts, picked by hash.
 
     The sample has at most max_texts whole texts and max_characters
-    characters; the vocabulary has at most max_words words. Labels other than
-    0 and 1 and null texts are left out. A ValueError is raised when nothing is left.
+    characters, none of them with more than a tenth of these; the vocabulary
+    has at most max_words words. Labels other than 0 and 1 and null texts are
+    left out. When nothing is left, nothing speaks against any text.
     """
     labelled = docs.select(column(text).alias("text"), column(label).cast("int").alias("label"))
     sample = cut_lineage(bounded_sample(labelled.where("label in (0, 1) and text is not null"), max_texts))
     order = Window.partitionBy(F.lit(0)).orderBy(F.xxhash64("text", "label")).rowsBetween(Window.unboundedPreceding, 0)
-    sized = sample.withColumn("size", F.sum(F.length("text")).over(order))
+    sized = sample.where(F.length("text") <= max_characters // 10).withColumn("size", F.sum(F.length("text")).over(order))
     rows = sized.where(F.col("size") <= max_characters).select("text", "label").toPandas()
     if rows.empty:
-        raise ValueError("no labelled text to learn from")
+        return QualityModel({}, np.zeros((0, DIMENSIONS), np.float32))
     texts = rows["text"].tolist()
     model = QualityModel.index(texts, max_words)
     model.fit(model.pool(texts), rows["label"].to_numpy())

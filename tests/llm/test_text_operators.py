@@ -10,12 +10,14 @@ import re
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 import corpus_pipeline
 from paddock.llm import (
     byte_bpe,
     fingerprints,
+    frames,
     language_id,
     license_scan,
     ngram_join,
@@ -170,6 +172,26 @@ def test_languages_are_told_apart_and_noise_is_rejected(spark):
     assert ((0 <= scores) & (scores <= 1)).all()
 
 
+def test_a_long_text_is_scored_in_parts(spark, monkeypatch):
+    rows = [(prose(40, i), "en") for i in range(60)] + [(prose(40, i).translate(str.maketrans("aeiou", "eioua")), "xx") for i in range(60)]
+    models = language_id.train(spark.createDataFrame(rows, "text string, lang string"))
+    some = [prose(500, 1), None, "", "x" * 3000, prose(3, 2)]
+    (whole, sizes), _ = models.cross_entropy(some), monkeypatch.setattr(frames, "PART_CHARACTERS", 600)
+    parts, same_sizes = models.cross_entropy(some)
+    assert np.abs(whole - parts).max() < 0.05 and np.abs(sizes - same_sizes).max() <= 5
+
+
+def test_empty_and_unlabelled_tables_have_defined_results(spark, docs, empty, scratch_dir):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string")).withColumn("n_chars", F.length("text")).drop("row", "score")
+    none = language_id.identify(unlabelled, language_id.train(unlabelled)).select("lang_pred", "score", "accepted").distinct().collect()
+    assert [tuple(r) for r in none] == [("und", 0.0, True)]
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    labels.write.parquet(f"{scratch_dir}/labels.parquet")
+    assert {r.score for r in quality.score(docs, quality.train(docs.withColumn("quality", F.lit(None)))).collect()} == {1.0}
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, unlabelled.where("false"), scratch_dir).count() == 0
+
+
 def test_quality_is_learned_from_labels(spark, docs):
     rows = [(prose(60, i), 1) for i in range(150)] + [(prose(60, i).upper().replace(" ", "!! "), 0) for i in range(150)]
     model = quality.train(spark.createDataFrame([*rows, (None, 1), ("x", None)], "text string, quality int"))
