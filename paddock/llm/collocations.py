@@ -35,14 +35,17 @@ KINDS = np.zeros(256, np.uint8)
 KINDS[[32, 9]] = BLANK
 KINDS[[*b".,;:!?\n\v\f\r"]] = STOP
 #: Bytes of text that are cut into words together.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 8_000_000
 #: Places of the table that tells when phrases of one length reached the threshold.
 PLACES = 1 << 24
 NEVER = 255
 #: Bits by which each further word's key is shifted to find a phrase's place.
 SHIFT = 13
 
-CORPUS = "shard int, keys array<bigint>, words array<struct<key: bigint, lang: string, word: string>>, " \
+#: Places for the keys of words that a task has listed already; a word may be listed more than once.
+LISTED = 1 << 21
+
+CORPUS = "shard int, keys array<bigint>, codes binary, words array<struct<key: bigint, lang: string, word: string>>, " \
          "sizes array<struct<lang: string, n: bigint>>"
 
 
@@ -66,8 +69,12 @@ def slices(data: np.ndarray) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def corpus_rows(langs: pa.Array, texts: pa.Array, shards: int) -> Iterator[pa.RecordBatch]:
-    """Words of some documents as keys, 0 between pieces, in rows that end between pieces."""
+def corpus_rows(langs: pa.Array, texts: pa.Array, shards: int, listed: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Words of some documents in rows that end between pieces.
+
+    Each row has the distinct keys of its words and, in two halves of 16 bits,
+    the number of each word's key; key 0 stands between pieces.
+    """
     lower = pc.ascii_lower(pc.fill_null(texts, ""))
     begins = np.cumsum(pc.binary_length(lower).to_numpy().astype(np.int64) + 1)
     data = np.frombuffer(pc.binary_join(one_list(lower), "\n")[0].as_buffer(), np.uint8)
@@ -97,31 +104,39 @@ def corpus_rows(langs: pa.Array, texts: pa.Array, shards: int) -> Iterator[pa.Re
         met = np.zeros(len(names) * len(spelled), bool)
         met[lang * np.int64(len(spelled)) + of_word] = True
         in_lang, number = np.divmod(np.flatnonzero(met), max(len(spelled), 1))
+        entry = np.maximum(hashes[number] ^ seeds[in_lang], 1)
+        at = (entry & np.uint64(LISTED - 1)).astype(np.int64)
+        new = listed[at] != entry
+        listed[at] = entry
+        in_lang, number = in_lang[new], number[new]
         entries = pa.StructArray.from_arrays(
-            [pa.array(np.maximum(hashes[number] ^ seeds[in_lang], 1).view(np.int64)), names.take(pa.array(in_lang)),
+            [pa.array(entry[new].view(np.int64)), names.take(pa.array(in_lang)),
              words.dictionary.take(pa.array(number))], ["key", "lang", "word"],
         )
         sizes = pa.StructArray.from_arrays([names, pa.array(np.bincount(lang, minlength=len(names)))], ["lang", "n"])
         shard = pa.array([int(np.bitwise_xor.reduce(keys) % np.uint64(shards))], pa.int32())
+        distinct, codes = np.unique(keys, return_inverse=True)
+        halves = (codes & 0xFFFF).astype("<u2").tobytes() + (codes >> 16).astype("<u2").tobytes()
         yield pa.RecordBatch.from_arrays(
-            [shard, one_list(pa.array(keys.view(np.int64))), one_list(entries), one_list(sizes)],
-            names=["shard", "keys", "words", "sizes"],
+            [shard, one_list(pa.array(distinct.view(np.int64))), pa.array([halves], pa.binary()), one_list(entries), one_list(sizes)],
+            names=["shard", "keys", "codes", "words", "sizes"],
         )
 
 
 def encode(docs: DataFrame, text: str, lang: str, shards: int) -> DataFrame:
     """The corpus as 64-bit keys of words, each of one language, dealt into shards and stored.
 
-    Each row has the words of several documents, lists the distinct ones, and
-    tells how many words of each language it has.
+    Each row has the words of several documents, spells those that are new to
+    its task, and tells how many words of each language it has.
     """
     name = F.coalesce(column(lang).cast("string"), F.lit(UNDETERMINED))
     rows = docs.select(name.alias("lang"), column(text).cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed = np.zeros(LISTED, np.uint64)
         for batch in batches:
-            for part in chunks(batch, 1):
-                yield from corpus_rows(part.column(0), part.column(1), shards)
+            for part in chunks(batch, 1, SLICE_BYTES):
+                yield from corpus_rows(part.column(0), part.column(1), shards, listed)
 
     return cut_lineage(rows.mapInArrow(run, CORPUS), by="shard")
 
@@ -138,12 +153,12 @@ def place(words: list[str]) -> Column:
 
 
 def count_active(
-    keys: np.ndarray, reached: dict[int, np.ndarray], scan: int, shards: int, longest: int
+    distinct: np.ndarray, code: np.ndarray, reached: dict[int, np.ndarray], scan: int, shards: int, longest: int
 ) -> Iterator[tuple[int, list[np.ndarray], np.ndarray]]:
     """Length, words and numbers of the phrases that are active in a scan."""
-    distinct, code = np.unique(keys, return_inverse=True)
+    keys = distinct[code]
     if scan < shards:
-        yield 1, [distinct[distinct != 0]], np.bincount(code)[distinct != 0]
+        yield 1, [distinct[distinct != 0]], np.bincount(code, minlength=len(distinct))[distinct != 0]
     whole = keys != 0
     since = np.where(whole, reached[1][places([distinct])][code], NEVER).astype(int)
     for length in range(2, longest + 1):
@@ -188,16 +203,17 @@ def count_phrases(corpus: DataFrame, shards: int, longest: int, least: int) -> d
 
         def run(batches: Iterator[pa.RecordBatch], scan: int = scan, shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row in batch.column(0):
-                    keys = row.values.to_numpy().view(np.uint64)
-                    for length, words, times in count_active(keys, shared.value, scan, shards, longest):
+                for row in range(batch.num_rows):
+                    distinct = batch.column(0)[row].values.to_numpy().view(np.uint64)
+                    low, high = np.frombuffer(batch.column(1)[row].as_buffer(), "<u2").reshape(2, -1).astype(np.int64)
+                    for length, words, times in count_active(distinct, high << 16 | low, shared.value, scan, shards, longest):
                         none = np.zeros(len(times), np.uint64)
                         words = [w.view(np.int64) for w in (*words, *[none] * (longest - length))]
                         lengths = np.full(len(times), length, np.int32)
                         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (lengths, *words, times)], names=["length", *names, "n"])
 
         # Counts of a scan are kept as the tasks found them and added up once, when their circle is complete.
-        counted.append(cut_lineage(corpus.where(F.col("shard") == scan % shards).select("keys").mapInArrow(run, schema), by="length"))
+        counted.append(cut_lineage(corpus.where(F.col("shard") == scan % shards).select("keys", "codes").mapInArrow(run, schema), by="length"))
         shared.destroy()
         for length in range(1, longest + 1):
             if length in totals:

@@ -29,10 +29,10 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def chunks(batch: pa.RecordBatch, texts: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds about CHUNK_BYTES of text in column number texts."""
+def chunks(batch: pa.RecordBatch, texts: int, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each part holds about size bytes of text in column number texts."""
     sizes = pc.fill_null(pc.binary_length(batch.column(texts)), 0).to_numpy(zero_copy_only=False)
-    group = np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES
+    group = np.cumsum(sizes, dtype=np.int64) // size
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
     for start, end in zip(cuts, cuts[1:]):
         if end > start:

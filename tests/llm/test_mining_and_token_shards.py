@@ -92,10 +92,11 @@ def test_phrases_equal_brute_force(spark, monkeypatch):
 def test_phrases_of_a_long_text_cross_its_slices(monkeypatch):
     monkeypatch.setattr(collocations, "SLICE_BYTES", 50)
     text = " ".join(WORDS * 8) + ". " + "x" * 200 + " end"
-    rows = list(collocations.corpus_rows(pa.array(["en"]), pa.array([text]), 3))
-    words = [np.count_nonzero(r.column(1)[0].values.to_numpy()) for r in rows]
+    rows = list(collocations.corpus_rows(pa.array(["en"]), pa.array([text]), 3, np.zeros(collocations.LISTED, np.uint64)))
+    codes = [np.frombuffer(r.column(2)[0].as_py(), "<u2").reshape(2, -1)[0] for r in rows]
+    words = [np.count_nonzero(r.column(1)[0].values.to_numpy()[code]) for r, code in zip(rows, codes)]
     assert len(rows) > 2 and [n for n in words if n] == [len(WORDS) * 8, 2]
-    assert sum(size["n"] for r in rows for size in r.column(3)[0].as_py()) == len(WORDS) * 8 + 2
+    assert sum(size["n"] for r in rows for size in r.column(4)[0].as_py()) == len(WORDS) * 8 + 2
 
 
 @pytest.fixture(scope="module")
