@@ -35,7 +35,7 @@ KINDS = np.zeros(256, np.uint8)
 KINDS[[32, 9]] = BLANK
 KINDS[[*b".,;:!?\n\v\f\r"]] = STOP
 #: Bytes of text that are cut into words together.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 #: Places of the table that tells when phrases of one length reached the threshold.
 PLACES = 1 << 24
 NEVER = 255
@@ -138,7 +138,7 @@ def encode(docs: DataFrame, text: str, lang: str, shards: int) -> DataFrame:
             for part in chunks(batch, 1, SLICE_BYTES):
                 yield from corpus_rows(part.column(0), part.column(1), shards, listed)
 
-    return cut_lineage(rows.mapInArrow(run, CORPUS), by="shard")
+    return cut_lineage(rows.mapInArrow(run, CORPUS), by="shard", compression="zstd")
 
 
 def places(words: list[np.ndarray]) -> np.ndarray:
@@ -213,7 +213,7 @@ def count_phrases(corpus: DataFrame, shards: int, longest: int, least: int) -> d
                         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (lengths, *words, times)], names=["length", *names, "n"])
 
         # Counts of a scan are kept as the tasks found them and added up once, when their circle is complete.
-        counted.append(cut_lineage(corpus.where(F.col("shard") == scan % shards).select("keys", "codes").mapInArrow(run, schema), by="length"))
+        counted.append(cut_lineage(corpus.where(F.col("shard") == scan % shards).select("keys", "codes").mapInArrow(run, schema), "length", "zstd"))
         shared.destroy()
         for length in range(1, longest + 1):
             if length in totals:

@@ -111,17 +111,18 @@ def with_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.select("*", F.explode(F.array(value)).alias(name))
 
 
-def cut_lineage(frame: DataFrame, by: str | None = None) -> DataFrame:
+def cut_lineage(frame: DataFrame, by: str | None = None, compression: str = "snappy") -> DataFrame:
     """Write the frame to a new folder on shared storage and read it from there.
 
     The folder lies under the one named in spark.checkpoint.dir, or under the
     SQL warehouse in a session without that setting. Rows of each value of the
     column `by` get a folder of their own, so that a filter on it reads no others.
+    Keys and ids take up less room with the compression zstd.
     """
     spark = frame.sparkSession
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     folder = f"{shared.rstrip('/')}/stage-{uuid.uuid4().hex}"
     # With room for many distinct values, repeated 64-bit keys take few bytes.
-    writer = frame.write.option("parquet.dictionary.page.size", 8 << 20)
+    writer = frame.write.option("parquet.dictionary.page.size", 8 << 20).option("compression", compression)
     (writer.partitionBy(by) if by else writer).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -237,7 +237,7 @@ def write(encoded: DataFrame, folder: str, shard_tokens: int = SHARD_TOKENS) ->
     documents, the number of tokens of each, of all, and their wavelet matrix.
     Documents stay whole. Repeated keys keep a place each; null keys come first.
     """
-    rows = cut_lineage(encoded)
+    rows = cut_lineage(encoded, compression="zstd")
     total = rows.agg(F.sum(F.octet_length("ids") / F.col("width"))).first()[0] or 0
     ordered = rows.repartitionByRange(int(total // shard_tokens) + 1, "key").sortWithinPartitions("key", "ids")
     schema = T.StructType(
@@ -278,7 +278,7 @@ def write(encoded: DataFrame, folder: str, shard_tokens: int = SHARD_TOKENS) ->
         if ids:
             yield shard()
 
-    ordered.mapInArrow(shards, schema).write.option("maxRecordsPerFile", 1).parquet(folder)
+    ordered.mapInArrow(shards, schema).write.option("maxRecordsPerFile", 1).option("compression", "zstd").parquet(folder)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
