@@ -99,6 +99,12 @@ def licenses(spark: SparkSession, folder: str) -> DataFrame:
     return license_scan.scan(docs, license_scan.train(docs))
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence families that each document is put under, with a passage that does so."""
+    docs = documents(spark, folder)
+    return license_scan.notices(docs, license_scan.train(docs))
+
+
 def phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language whose words attract each other most."""
     return collocations.mine(documents(spark, folder))

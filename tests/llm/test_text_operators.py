@@ -245,10 +245,10 @@ def test_license_notices_are_found(docs, spark):
 
 def test_license_notices_are_found_anywhere_in_long_lines(docs, spark):
     model = license_scan.train(docs)
-    listed = [(family, notice) for family in license_scan.FAMILIES for notice in license_scan.NOTICES[family]]
-    rows = [(i, f"{prose(1000 + 7 * i, i)}. {notice} {prose(i * 40, i)}") for i, (_, notice) in enumerate(listed)]
-    found = by_id(license_scan.scan(spark.createDataFrame([*rows, (99, prose(3000, 9))], "doc_id long, text string"), model))
-    assert {k: r.licenses for k, r in found.items()} == {99: []} | {i: [family] for i, (family, _) in enumerate(listed)}
+    listed = [(family, notice) for family, notice in license_scan.examples() if family != license_scan.NONE]
+    rows = [(i, f"{prose(1000 + i, i)}. {notice} {prose(i * 4, i)}") for i, (_, notice) in enumerate(listed)]
+    found = by_id(license_scan.scan(spark.createDataFrame([*rows, (-1, prose(3000, 9))], "doc_id long, text string"), model))
+    assert {k: r.licenses for k, r in found.items()} == {-1: []} | {i: [family] for i, (family, _) in enumerate(listed)}
 
 
 def test_wrapped_license_texts_are_found(docs, spark):
