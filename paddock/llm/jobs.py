@@ -13,6 +13,7 @@ from paddock.llm import (
     license_scan,
     ngram_join,
     packing,
+    piece_counts,
     quality,
     secret_scan,
     token_counts,
@@ -55,6 +56,13 @@ def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.count_tokens(documents(spark, folder), carry=["doc_id"]).select("row.doc_id", "n_tokens")
 
 
+def piece_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens, unknown characters and total score of every document under the data folder's own table of pieces."""
+    pieces = spark.read.parquet(f"{folder}/unigram_pieces.parquet")
+    counted = piece_counts.count_pieces(documents(spark, folder), pieces, carry=["doc_id"])
+    return counted.select("row.doc_id", *piece_counts.COUNTS)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into as few sequences of 2048 tokens as possible."""
     return packing.pack(packing.token_pieces(documents(spark, folder)))
