@@ -77,19 +77,21 @@ def next_lower(keys: DataFrame, key: str) -> DataFrame:
     Keys are ordered within groups of neighbours, and the groups in the same
     way, so no task sorts them all.
     """
-    keys = keys.select(column(key).cast("long").alias(key)).distinct()
+    # Groups are keys in their turn, so the key has a name of its own here.
+    keys = keys.select(column(key).cast("long").alias("_key")).distinct()
     if keys.count() <= GROUP:
-        order = Window.partitionBy(F.lit(0)).orderBy(F.desc(key))
+        order = Window.partitionBy(F.lit(0)).orderBy(F.desc("_key"))
         whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return keys.select(key, F.coalesce(F.lead(key).over(order), F.first(key).over(whole)).alias("lower"))
-    grouped = keys.withColumn("_group", F.floor(F.col(key) / GROUP))
-    highest = grouped.groupBy("_group").agg(F.max(key).alias("_highest"))
+        lower = F.coalesce(F.lead("_key").over(order), F.first("_key").over(whole))
+        return keys.select(F.col("_key").alias(key), lower.alias("lower"))
+    grouped = keys.withColumn("_group", F.floor(F.col("_key") / GROUP))
+    highest = grouped.groupBy("_group").agg(F.max("_key").alias("_highest"))
     following = next_lower(highest.select("_group"), "_group").join(highest.withColumnRenamed("_group", "lower"), "lower")
-    inner = F.lead(key).over(Window.partitionBy("_group").orderBy(F.desc(key)))
+    inner = F.lead("_key").over(Window.partitionBy("_group").orderBy(F.desc("_key")))
     return (
         grouped.withColumn("_inner", inner)
         .join(following.select("_group", "_highest"), "_group")
-        .select(key, F.coalesce("_inner", "_highest").alias("lower"))
+        .select(F.col("_key").alias(key), F.coalesce("_inner", "_highest").alias("lower"))
     )
 
 

@@ -144,6 +144,12 @@ def test_top_k_is_exact_for_large_components(spark, size):
     assert [(-r.score, r.vec_id) for r in found] == scores[:20]
 
 
+def test_the_next_document_is_found_among_many_groups_of_ids(spark):
+    ids = [-5, *range(0, 300 * 257, 257), 1 << 62]
+    rows = fingerprints.with_next(spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string"), ["text"])
+    assert sorted((r.doc_id, r.next_text) for r in rows.collect()) == [(i, f"text {ids[k - 1]}") for k, i in enumerate(ids)]
+
+
 def test_fingerprints_follow_the_edited_and_the_next_text(docs, texts):
     found = by_id(fingerprints.compare_edited(docs))
     order = [t or "" for t in texts][::-1]
