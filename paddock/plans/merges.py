@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from paddock.functions import columns as C
-from paddock.operators.current import current_table
+from paddock.operators.current import current_in_order
 from paddock.sources.feed import read_feed
 from paddock.sources.schemas import FEED_SCHEMAS, partition_column
 from paddock.sources.storage import TableStore, digest, slice_of
@@ -63,12 +63,12 @@ def upsert(store: TableStore, name: str, table: str, records: DataFrame) -> Data
         previous = read_current(store, name, table)
         if previous is not None:
             merged = previous.unionByName(merged)
-        store.write(current_table(merged, table), name)
+        store.write(current_in_order(merged, table), name)
         return read_current(store, name, table)
     previous = read_current(store, name, table, merged)
     if previous is not None:
         merged = previous.unionByName(merged)
-    store.replace_partitions(current_table(merged, table), name, part)
+    store.replace_partitions(current_in_order(merged, table), name, part, gathered=True)
     stored = read_current(store, name, table)
     # A first merge of no records leaves no partition behind.
     return stored if stored is not None else _empty(store, table)

@@ -175,7 +175,7 @@ class TableStore:
         stored = (reader if schema is None else reader.schema(schema)).parquet(*folders)
         return stored if schema is None else stored.select(*schema.fieldNames())
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: str) -> None:
+    def replace_partitions(self, df: DataFrame, name: str, partition_by: str, gathered: bool = False) -> None:
         """Replace, in the live table ``name``, exactly the partitions ``df`` has rows for.
 
         Rows are partitioned by :func:`slice_of` the column ``partition_by``.
@@ -186,11 +186,13 @@ class TableStore:
         Superseded partitions stay until the operator removes them.
 
         Rows are gathered by partition first, so the number of files follows
-        the size of the data, not the number of tasks.
+        the size of the data, not the number of tasks. ``gathered`` says that
+        they already come in ranges of ``partition_by``, and saves that move.
         """
         version = f"{self.live_location(name)}/{_VERSION}={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        gathered = df.withColumn(_SLICE, slice_of(partition_by)).hint("rebalance", F.col(_SLICE))
-        gathered.write.partitionBy(_SLICE).parquet(version)
+        rows = df.withColumn(_SLICE, slice_of(partition_by))
+        rows = rows if gathered else rows.hint("rebalance", F.col(_SLICE))
+        rows.write.partitionBy(_SLICE).parquet(version)
         self._written.setdefault(name, []).append(version)
 
     def stage(self, df: DataFrame) -> DataFrame:
