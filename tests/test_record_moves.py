@@ -12,7 +12,7 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-JOBS = [merges.starts_current]
+JOBS = [merges.starts_current, merges.starts_daily_merge]
 
 
 @pytest.mark.parametrize("job", JOBS)
