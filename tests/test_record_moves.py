@@ -6,13 +6,14 @@ import pytest
 
 from paddock.plans import merges
 from paddock.sources.storage import TableStore
+from paddock.streaming import jobs as streams
 
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-JOBS = [merges.starts_current, merges.starts_daily_merge]
+JOBS = [merges.starts_current, merges.starts_daily_merge, streams.stream_finish_distribution]
 
 
 @pytest.mark.parametrize("job", JOBS)
