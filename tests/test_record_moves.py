@@ -13,7 +13,7 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-JOBS = [merges.starts_current, merges.starts_daily_merge, streams.stream_finish_distribution]
+JOBS = [merges.starts_current, merges.starts_daily_merge, streams.stream_finish_distribution, streams.stream_starts_current]
 
 
 @pytest.mark.parametrize("job", JOBS)
