@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators import performance as P
 from paddock.operators import quality as Q
-from paddock.operators.current import current_table
+from paddock.operators.current import current_in_order
 from paddock.sources.feed import read_feed
 from paddock.sources.schemas import FEED_TABLES
 from paddock.sources.storage import TableStore, digest
@@ -66,7 +66,7 @@ def nightly_refresh(
         stored[name] = store.save(df, f"{run}/{name}")
         return stored[name]
 
-    races, starts, horses, *_ = [save(name, current_table(feed[t], t)) for t, name in CURRENT.items()]
+    races, starts, horses, *_ = [save(name, current_in_order(feed[t], t)) for t, name in CURRENT.items()]
     save("feed_format_violations", Q.format_violations(feed["jvd_se"]))
     save("jockey_course_stats_all", P.jockey_course_stats(races, starts, as_of_year=as_of_year))
     save("sire_track_condition_stats", P.sire_track_condition_stats(races, starts, horses))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from paddock.plans import merges
+from paddock.plans import merges, refresh
 from paddock.sources.storage import TableStore
 from paddock.streaming import jobs as streams
 
@@ -29,3 +29,16 @@ def test_whole_start_records_move_once_into_the_stored_table(spark, data_dir, st
     for moves, gathered in stored:
         assert gathered and moves.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in moves
     assert stored
+
+
+def test_the_nightly_run_moves_whole_records_once(spark, data_dir, store, monkeypatch):
+    stored, save = {}, TableStore.save
+
+    def seen(self, df, name, partition_by=None):
+        stored[name.rsplit("/", 1)[-1]] = plan(df)
+        return save(self, df, name, partition_by)
+
+    monkeypatch.setattr(TableStore, "save", seen)
+    refresh.nightly_refresh(spark, str(data_dir / "sf0.001"), store=store)
+    for name in refresh.CURRENT.values():
+        assert stored[name].count("Exchange") == 1 and "Exchange rangepartitioning" in stored[name]
