@@ -106,6 +106,17 @@ def _feed_union(spark: SparkSession, source_dir: str, tables: Sequence[str], max
     return out
 
 
+def _stored_rows(batch: DataFrame, store: TableStore, base: str, tables: Sequence[str]) -> dict[str, DataFrame]:
+    """The rows per table of a micro-batch of :func:`_feed_union`, stored as ``base/batch``.
+
+    A batch is used many times, mostly for a few of its columns. From storage
+    only these are read, while a cache would hold all columns uncompressed.
+    """
+    stored = store.save(batch, f"{base}/batch")
+    store.expire(f"{base}/batch", keep=1)
+    return {t: stored.where(F.col("feed") == t).select(f"{t}.*") for t in tables}
+
+
 def run_current_aggregate(
     spark: SparkSession,
     source_dir: str,
@@ -126,14 +137,9 @@ def run_current_aggregate(
     """
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        try:
-            for t in tables:
-                rows = batch.where(F.col("feed") == t).select(f"{t}.*")
-                if not rows.isEmpty():
-                    upsert(store, f"{base}/{t}", t, rows)
-        finally:
-            batch.unpersist()
+        for t, rows in _stored_rows(batch, store, base, tables).items():
+            if not rows.isEmpty():
+                upsert(store, f"{base}/{t}", t, rows)
         current = {t: read_current(store, f"{base}/{t}", t) for t in tables}
         current = {t: (df if df is not None else spark.createDataFrame([], FEED_SCHEMAS[t])) for t, df in current.items()}
         store.write(compute(current), f"{base}/{result_name}")
@@ -247,30 +253,26 @@ def _run_joined_counts(
     counts_name = f"{base}/counts"
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        try:
-            rows = {t: batch.where(F.col("feed") == t).select(f"{t}.*") for t in tables}
-            counts = store.read(counts_name)
-            applied = None if counts is None else counts.agg(F.max("epoch")).first()[0]
-            if applied is None or applied < epoch_id:
-                current = {t: read_current(store, f"{base}/{t}", t) for t in tables}
-                stored = {t: spark.createDataFrame([], FEED_SCHEMAS[t]) if df is None else df for t, df in current.items()}
-                minus, plus = changes(rows, stored)
-                sums = [c for c in plus[0].columns if c not in keys]
-                total = plus[0] if counts is None else counts.drop("epoch").unionByName(plus[0])
-                for part in plus[1:]:
-                    total = total.unionByName(part)
-                for part in minus:
-                    total = total.unionByName(part.select(*keys, *[(-F.col(c)).alias(c) for c in sums]))
-                total = total.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-                store.write(total.withColumn("epoch", F.lit(epoch_id).cast("bigint")), counts_name)
-                store.expire(counts_name)
-            for t in tables:
-                if not rows[t].isEmpty():
-                    upsert(store, f"{base}/{t}", t, rows[t])
-                    store.expire(f"{base}/{t}")
-        finally:
-            batch.unpersist()
+        rows = _stored_rows(batch, store, base, tables)
+        counts = store.read(counts_name)
+        applied = None if counts is None else counts.agg(F.max("epoch")).first()[0]
+        if applied is None or applied < epoch_id:
+            current = {t: read_current(store, f"{base}/{t}", t) for t in tables}
+            stored = {t: spark.createDataFrame([], FEED_SCHEMAS[t]) if df is None else df for t, df in current.items()}
+            minus, plus = changes(rows, stored)
+            sums = [c for c in plus[0].columns if c not in keys]
+            total = plus[0] if counts is None else counts.drop("epoch").unionByName(plus[0])
+            for part in plus[1:]:
+                total = total.unionByName(part)
+            for part in minus:
+                total = total.unionByName(part.select(*keys, *[(-F.col(c)).alias(c) for c in sums]))
+            total = total.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+            store.write(total.withColumn("epoch", F.lit(epoch_id).cast("bigint")), counts_name)
+            store.expire(counts_name)
+        for t in tables:
+            if not rows[t].isEmpty():
+                upsert(store, f"{base}/{t}", t, rows[t])
+                store.expire(f"{base}/{t}")
 
     stream = _feed_union(spark, source_dir, list(tables), max_files_per_trigger)
     return start_query(stream, on_batch, checkpoint, available_now)

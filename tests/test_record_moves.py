@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from paddock.operators import performance
 from paddock.plans import merges, refresh
 from paddock.sources.storage import TableStore
 from paddock.streaming import jobs as streams
@@ -14,6 +15,7 @@ def plan(df) -> str:
 
 
 JOBS = [merges.starts_current, merges.starts_daily_merge, streams.stream_finish_distribution, streams.stream_starts_current]
+STATISTICS = [(streams.stream_sire_track_condition_stats, "sire_counts")]
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -42,3 +44,16 @@ def test_the_nightly_run_moves_whole_records_once(spark, data_dir, store, monkey
     refresh.nightly_refresh(spark, str(data_dir / "sf0.001"), store=store)
     for name in refresh.CURRENT.values():
         assert stored[name].count("Exchange") == 1 and "Exchange rangepartitioning" in stored[name]
+
+
+@pytest.mark.parametrize("job, sums", STATISTICS)
+def test_a_stream_batch_is_read_from_storage_not_cached_whole(spark, data_dir, store, monkeypatch, job, sums):
+    plans, count = [], getattr(performance, sums)
+
+    def seen(races, starts, *others):
+        plans.append(plan(starts))
+        return count(races, starts, *others)
+
+    monkeypatch.setattr(performance, sums, seen)
+    job(spark, str(data_dir / "sf0.001"), store=store)
+    assert plans and not any("InMemoryTableScan" in p for p in plans)
