@@ -15,7 +15,7 @@ def plan(df) -> str:
 
 
 JOBS = [merges.starts_current, merges.starts_daily_merge, streams.stream_finish_distribution, streams.stream_starts_current]
-STATISTICS = [(streams.stream_sire_track_condition_stats, "sire_counts")]
+STATISTICS = [(streams.stream_sire_track_condition_stats, "sire_counts"), (streams.stream_jockey_course_stats, "jockey_counts")]
 
 
 @pytest.mark.parametrize("job", JOBS)
