@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock.operators import form as FO
 from paddock.operators import quality as Q
@@ -26,7 +27,9 @@ def feed_format_violations(spark: SparkSession, feed_dir: str, store: TableStore
     run = f"quarantine/{digest(feed_dir)}"
     records = read_feed(spark, feed_dir, "jvd_se")
     quarantined = store.save(Q.format_violations(records), f"{run}/jvd_se_violations")
-    store.write(Q.clean_records(records), f"{run}/jvd_se_clean", partition_by=["kaisai_nen"])
+    # Gathered by year first: sorting a whole input split by year would take a task's memory.
+    clean = Q.clean_records(records).hint("rebalance", F.col("kaisai_nen"))
+    store.write(clean, f"{run}/jvd_se_clean", partition_by=["kaisai_nen"])
     for row in quarantined.groupBy("column_name").count().orderBy("column_name").collect():
         log.warning("quarantined %d rows for bad %s", row["count"], row["column_name"])
     return quarantined

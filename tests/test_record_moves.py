@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from paddock.operators import performance
-from paddock.plans import merges, refresh
+from paddock.plans import merges, quality, refresh
+from paddock.sources.feed import read_feed
 from paddock.sources.storage import TableStore
 from paddock.streaming import jobs as streams
 
@@ -57,3 +58,14 @@ def test_a_stream_batch_is_read_from_storage_not_cached_whole(spark, data_dir, s
     monkeypatch.setattr(performance, sums, seen)
     job(spark, str(data_dir / "sf0.001"), store=store)
     assert plans and not any("InMemoryTableScan" in p for p in plans)
+
+
+def test_clean_records_of_a_year_are_gathered_before_they_are_written(spark, data_dir, store, scratch_dir):
+    records = read_feed(spark, str(data_dir / "sf0.001"), "jvd_se")
+    records.repartition(5).write.parquet(f"{scratch_dir}/jvd_se.parquet")
+    written = {}
+    write = store.write
+    store.write = lambda df, name, partition_by=None: written.setdefault(name.rsplit("/", 1)[-1], write(df, name, partition_by))
+    quality.feed_format_violations(spark, scratch_dir, store=store)
+    clean = spark.read.parquet(written["jvd_se_clean"])
+    assert len(clean.inputFiles()) == clean.select("kaisai_nen").distinct().count()
