@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from paddock.operators import performance
+from paddock.operators import performance, winners
 from paddock.plans import merges, quality, refresh
-from paddock.sources.feed import read_feed
+from paddock.sources.feed import Feed, read_feed
 from paddock.sources.storage import TableStore
 from paddock.streaming import jobs as streams
 
@@ -69,3 +69,13 @@ def test_clean_records_of_a_year_are_gathered_before_they_are_written(spark, dat
     quality.feed_format_violations(spark, scratch_dir, store=store)
     clean = spark.read.parquet(written["jvd_se_clean"])
     assert len(clean.inputFiles()) == clean.select("kaisai_nen").distinct().count()
+
+
+def test_records_of_runners_are_looked_up_in_the_stored_starts(spark, data_dir, store):
+    feed = Feed(spark, str(data_dir / "sf0.001"))
+    runners = winners.runner_features(feed.races, feed.starts, feed.horses, store.stage)
+    assert runners.inputFiles() and all(store.root in f for f in runners.inputFiles())
+    whole = winners.runner_features(feed.races, feed.starts, feed.horses)
+    by_start = lambda df: {tuple(r[:5]): [*r.features, r.won] for r in df.collect()}
+    found, expected = by_start(runners), by_start(whole)
+    assert found.keys() == expected.keys() and all(found[k] == pytest.approx(expected[k]) for k in found)
