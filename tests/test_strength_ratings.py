@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from paddock.operators import ratings
 from paddock.operators.ratings import strength_ratings
 from paddock.plans.forecast import horse_strength_ratings
 
@@ -68,5 +69,16 @@ def test_dead_heats_lone_runners_and_invalid_finishes(spark, store):
     assert {r.ketto_toroku_bango: r.strength for r in found}["d"] == 1
 
 
+def test_horses_and_races_in_many_blocks(spark, store, monkeypatch):
+    monkeypatch.setattr(ratings, "BLOCK_RUNS", 60)
+    draw = np.random.default_rng(1)
+    races = {
+        ("2020", "0101", "01", f"{i:02}"): [(f"h{h:02}", place) for place, h in enumerate(draw.permutation(40)[: 2 + i % 9], 1)]
+        for i in range(50)
+    }
+    rows = [(*race, horse, f"{finish:02}") for race, runners in races.items() for horse, finish in runners]
+    compare(strength_ratings(spark.createDataFrame(rows, SCHEMA), store.stage).collect(), solved(races))
+
+
 def test_no_starts(spark, store):
     assert strength_ratings(spark.createDataFrame([], SCHEMA), store.stage).count() == 0
