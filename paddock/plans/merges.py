@@ -65,10 +65,14 @@ def upsert(store: TableStore, name: str, table: str, records: DataFrame) -> Data
             merged = previous.unionByName(merged)
         store.write(current_in_order(merged, table), name)
         return read_current(store, name, table)
-    previous = read_current(store, name, table, merged)
+    # Calendar years: a few dozen values at most.
+    arrived = dict(merged.groupBy(slice_of(part)).count().collect())
+    n_records = sum(arrived.values())
+    previous = store.read_live(name, FEED_SCHEMAS[table], list(arrived))
     if previous is not None:
         merged = previous.unionByName(merged)
-    store.replace_partitions(current_in_order(merged, table), name, part, gathered=True)
+        n_records += previous.count()
+    store.replace_partitions(current_in_order(merged, table, n_records), name, part, gathered=True)
     stored = read_current(store, name, table)
     # A first merge of no records leaves no partition behind.
     return stored if stored is not None else _empty(store, table)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from paddock.operators import performance, winners
+from paddock.operators import current, performance, winners
 from paddock.plans import merges, quality, refresh
 from paddock.sources.feed import Feed, read_feed
 from paddock.sources.storage import TableStore
@@ -34,6 +35,13 @@ def test_whole_start_records_move_once_into_the_stored_table(spark, data_dir, st
     assert stored
 
 
+def test_more_records_are_sorted_in_more_tasks_not_in_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(current, "TASK_RECORDS", 1000)
+    horses = spark.range(20_000).selectExpr("string(id) AS ketto_toroku_bango", "timestamp'2020-01-01' AS received_at")
+    sizes = current.current_in_order(horses, "jvd_um").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in sizes) == 20_000 and max(n for _, n in sizes) < 2000
+
+
 def test_the_nightly_run_moves_whole_records_once(spark, data_dir, store, monkeypatch):
     stored, save = {}, TableStore.save
 
