@@ -23,7 +23,7 @@ from paddock.functions import columns as C
 from paddock.operators.current import current_in_order
 from paddock.sources.feed import read_feed
 from paddock.sources.schemas import FEED_SCHEMAS, partition_column
-from paddock.sources.storage import TableStore, digest, slice_of
+from paddock.sources.storage import SLICE, TableStore, digest, slice_of
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +72,8 @@ def upsert(store: TableStore, name: str, table: str, records: DataFrame) -> Data
     if previous is not None:
         merged = previous.unionByName(merged)
         n_records += previous.count()
-    store.replace_partitions(current_in_order(merged, table, n_records), name, part, gathered=True)
+    merged = merged.withColumn(SLICE, slice_of(part))
+    store.replace_partitions(current_in_order(merged, table, n_records, SLICE), name, part, gathered=True)
     stored = read_current(store, name, table)
     # A first merge of no records leaves no partition behind.
     return stored if stored is not None else _empty(store, table)

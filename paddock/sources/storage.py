@@ -30,7 +30,7 @@ _VERSION_PREFIX = "v-"
 _VERSION = "_version"
 #: Folder column of live tables. The column they are partitioned by stays in the
 #: files as it is, since a folder name can't tell empty text from NULL.
-_SLICE = "_slice"
+SLICE = "_slice"
 #: Newest versions that :meth:`TableStore.expire` leaves for readers still at work.
 KEPT_VERSIONS = 10
 
@@ -48,7 +48,7 @@ def default_root(spark: SparkSession) -> str:
 def slice_of(column: str) -> Column:
     """The folder of a live table that holds a row: its digits, or `other` for any other value."""
     text = F.col(column).cast("string")
-    return F.when(F.coalesce(text.rlike(r"\A[0-9]+\z"), F.lit(False)), text).otherwise(F.lit("other"))
+    return F.coalesce(F.when(text.rlike(r"\A[0-9]+\z"), text), F.lit("other"))
 
 
 def digest(*parts: Any) -> str:
@@ -166,7 +166,7 @@ class TableStore:
         partitions = self._live_partitions(name)
         if not partitions:
             return None
-        wanted = None if slices is None else {f"{_SLICE}={s}" for s in slices}
+        wanted = None if slices is None else {f"{SLICE}={s}" for s in slices}
         folders = [folder for p, folder in partitions.items() if wanted is None or p in wanted]
         if not folders:
             first = next(iter(partitions.values()))
@@ -187,12 +187,13 @@ class TableStore:
 
         Rows are gathered by partition first, so the number of files follows
         the size of the data, not the number of tasks. ``gathered`` says that
-        they already come in ranges of ``partition_by``, and saves that move.
+        they already carry their folder in the column :data:`SLICE` and come in
+        ranges of it, and saves that move. If each task has them in order of it
+        too, Spark writes them as they come; otherwise it sorts them once more.
         """
         version = f"{self.live_location(name)}/{_VERSION}={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        rows = df.withColumn(_SLICE, slice_of(partition_by))
-        rows = rows if gathered else rows.hint("rebalance", F.col(_SLICE))
-        rows.write.partitionBy(_SLICE).parquet(version)
+        rows = df if gathered else df.withColumn(SLICE, slice_of(partition_by)).hint("rebalance", F.col(SLICE))
+        rows.write.partitionBy(SLICE).parquet(version)
         self._written.setdefault(name, []).append(version)
 
     def stage(self, df: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ def plan(df) -> str:
 
 
 JOBS = [merges.starts_current, merges.starts_daily_merge, streams.stream_finish_distribution, streams.stream_starts_current]
+SORTED_ONCE = [streams.stream_jockey_course_stats]
 STATISTICS = [(streams.stream_sire_track_condition_stats, "sire_counts"), (streams.stream_jockey_course_stats, "jockey_counts")]
 
 
@@ -35,6 +38,22 @@ def test_whole_start_records_move_once_into_the_stored_table(spark, data_dir, st
     assert stored
 
 
+@pytest.mark.parametrize("job", SORTED_ONCE)
+def test_whole_records_are_sorted_once_on_their_way_into_folders(spark, data_dir, store, monkeypatch, job):
+    writes, replace = [], TableStore.replace_partitions
+
+    def seen(self, df, name, partition_by, gathered=False):
+        session, table = df.sparkSession, f"stored_{uuid.uuid4().hex}"
+        df.createOrReplaceTempView("arriving")
+        session.sql(f"CREATE TABLE {table} USING parquet PARTITIONED BY (_slice) AS SELECT * FROM arriving LIMIT 0")
+        writes.append(session.sql(f"EXPLAIN INSERT INTO {table} TABLE arriving").first()[0])
+        replace(self, df, name, partition_by, gathered)
+
+    monkeypatch.setattr(TableStore, "replace_partitions", seen)
+    job(spark, str(data_dir / "sf0.001"), store=store)
+    assert writes and all("WriteFiles" in w and w.count("Sort [") == 1 for w in writes)
+
+
 def test_more_records_are_sorted_in_more_tasks_not_in_larger_ones(spark, monkeypatch):
     monkeypatch.setattr(current, "TASK_RECORDS", 1000)
     horses = spark.range(20_000).selectExpr("string(id) AS ketto_toroku_bango", "timestamp'2020-01-01' AS received_at")
