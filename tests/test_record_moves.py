@@ -19,7 +19,7 @@ def plan(df) -> str:
 
 
 JOBS = [merges.starts_current, merges.starts_daily_merge, streams.stream_finish_distribution, streams.stream_starts_current]
-SORTED_ONCE = [streams.stream_jockey_course_stats, streams.stream_finish_distribution]
+SORTED_ONCE = [streams.stream_jockey_course_stats, streams.stream_finish_distribution, streams.stream_starts_current]
 STATISTICS = [(streams.stream_sire_track_condition_stats, "sire_counts"), (streams.stream_jockey_course_stats, "jockey_counts")]
 
 
