@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 import pytest
@@ -61,6 +62,15 @@ def test_more_records_are_sorted_in_more_tasks_not_in_larger_ones(spark, monkeyp
     assert sum(n for _, n in sizes) == 20_000 and max(n for _, n in sizes) < 2000
 
 
+def test_tasks_grow_before_there_are_too_many_ranges_to_write_directly(spark, monkeypatch):
+    monkeypatch.setattr(current, "TASK_RECORDS", 50)
+    horses = spark.range(20_000).selectExpr("string(id) AS ketto_toroku_bango", "timestamp'2020-01-01' AS received_at")
+    ranges = lambda: int(re.search(r"rangepartitioning\(.*, (\d+)\)", plan(current.current_in_order(horses, "jvd_um")))[1])
+    assert ranges() == 200
+    monkeypatch.setattr(current, "MOST_RECORDS", 80)
+    assert ranges() == 250
+
+
 def test_the_nightly_run_moves_whole_records_once(spark, data_dir, store, monkeypatch):
     stored, save = {}, TableStore.save
 
