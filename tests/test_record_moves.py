@@ -19,6 +19,10 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def ranges(df) -> int:
+    return int(re.search(r"rangepartitioning\(.*, (\d+)\)", plan(df))[1])
+
+
 JOBS = [merges.starts_current, merges.starts_daily_merge, streams.stream_finish_distribution, streams.stream_starts_current]
 SORTED_ONCE = [streams.stream_jockey_course_stats, streams.stream_finish_distribution, streams.stream_starts_current]
 STATISTICS = [(streams.stream_sire_track_condition_stats, "sire_counts"), (streams.stream_jockey_course_stats, "jockey_counts")]
@@ -65,10 +69,25 @@ def test_more_records_are_sorted_in_more_tasks_not_in_larger_ones(spark, monkeyp
 def test_tasks_grow_before_there_are_too_many_ranges_to_write_directly(spark, monkeypatch):
     monkeypatch.setattr(current, "TASK_RECORDS", 50)
     horses = spark.range(20_000).selectExpr("string(id) AS ketto_toroku_bango", "timestamp'2020-01-01' AS received_at")
-    ranges = lambda: int(re.search(r"rangepartitioning\(.*, (\d+)\)", plan(current.current_in_order(horses, "jvd_um")))[1])
-    assert ranges() == 200
+    assert ranges(current.current_in_order(horses, "jvd_um")) == 200
     monkeypatch.setattr(current, "MOST_RECORDS", 80)
-    assert ranges() == 250
+    assert ranges(current.current_in_order(horses, "jvd_um")) == 250
+
+
+@pytest.mark.parametrize("job", [streams.stream_finish_distribution, streams.stream_starts_current])
+def test_a_stream_deals_many_records_into_ranges_that_are_written_directly(spark, scratch_dir, store, monkeypatch, job):
+    monkeypatch.setattr(current, "TASK_RECORDS", 1)
+    stored, replace = [], TableStore.replace_partitions
+    starts = spark.range(500).selectExpr("'2020' AS kaisai_nen", "string(id) AS ketto_toroku_bango", "timestamp'2020-01-01' AS received_at")
+    starts.write.parquet(f"{scratch_dir}/jvd_se.parquet")
+
+    def seen(self, df, name, partition_by, gathered=False):
+        stored.append(ranges(df))
+        replace(self, df, name, partition_by, gathered)
+
+    monkeypatch.setattr(TableStore, "replace_partitions", seen)
+    job(spark, scratch_dir, store=store)
+    assert stored == [200]
 
 
 def test_the_nightly_run_moves_whole_records_once(spark, data_dir, store, monkeypatch):
